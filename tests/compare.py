@@ -44,11 +44,27 @@ def multiset(rows) -> Counter:
 
 
 def assert_same_rows(spark_df, folder: str, sql: str) -> None:
-    columns, expected = duck(folder, sql)
-    got = spark_df.select(*columns).collect()
-    a, b = multiset(got), multiset(expected)
-    if a != b:
-        missing = list((b - a).elements())[:3]
-        extra = list((a - b).elements())[:3]
-        raise AssertionError(f"rows differ: {sum(a.values())} from Spark, {sum(b.values())} expected; "
-                             f"missing {missing}; unexpected {extra}")
+    """Spark's rows and the SQL's rows are the same multiset.
+
+    Spark's result is written as parquet and compared inside DuckDB with EXCEPT ALL both ways,
+    so millions of rows never pass through Python.
+    """
+    import tempfile
+    con = duckdb.connect()
+    for t in TABLES:
+        path = os.path.join(folder, f"{t}.parquet")
+        if os.path.exists(path):
+            con.sql(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    con.sql(f"CREATE TEMP TABLE expected AS {sql}")
+    columns = [r[0] for r in con.sql("DESCRIBE expected").fetchall()]
+    out = tempfile.mkdtemp(prefix="spark-rows-")
+    spark_df.select(*columns).write.mode("overwrite").parquet(os.path.join(out, "rows"))
+    cols = ", ".join(f'"{c}"' for c in columns)
+    con.sql(f"CREATE TEMP TABLE got AS SELECT {cols} FROM read_parquet('{out}/rows/*.parquet')")
+    n_got = con.sql("SELECT count(*) FROM got").fetchall()[0][0]
+    n_exp = con.sql("SELECT count(*) FROM expected").fetchall()[0][0]
+    missing = con.sql(f"SELECT {cols} FROM expected EXCEPT ALL SELECT {cols} FROM got LIMIT 3").fetchall()
+    extra = con.sql(f"SELECT {cols} FROM got EXCEPT ALL SELECT {cols} FROM expected LIMIT 3").fetchall()
+    if missing or extra or n_got != n_exp:
+        raise AssertionError(f"rows differ: {n_got} from Spark, {n_exp} expected; missing {missing}; "
+                             f"unexpected {extra}")
