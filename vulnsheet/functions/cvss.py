@@ -55,9 +55,13 @@ def roundup(x: Column) -> Column:
     return F.when(i % 10000 == 0, i / 100000.0).otherwise((F.floor(i / 10000) + 1) / 10.0)
 
 
-def base_score(vector: Column) -> Column:
-    """CVSS v3.1 base score of a vector; null when a base metric is missing or invalid."""
-    m = {name: vector_metric(vector, name) for name in METRICS}
+def metrics(vector: Column) -> dict[str, Column]:
+    """Every metric of a vector as a column expression, keyed by metric name."""
+    return {name: vector_metric(vector, name) for name in METRICS}
+
+
+def base_score_from(m: dict[str, Column]) -> Column:
+    """CVSS v3.1 base score from metric values; null when a base metric is missing or invalid."""
     scope_changed = m["S"] == "C"
     av = _weight(m["AV"], ATTACK_VECTOR)
     ac = _weight(m["AC"], ATTACK_COMPLEXITY)
@@ -75,9 +79,31 @@ def base_score(vector: Column) -> Column:
     return F.when(complete, score)
 
 
-def temporal_score(vector: Column) -> Column:
+def temporal_score_from(base: Column, m: dict[str, Column]) -> Column:
     """CVSS v3.1 temporal score; absent temporal metrics count as Not Defined (X)."""
-    e = _weight(F.coalesce(vector_metric(vector, "E"), F.lit("X")), EXPLOIT_MATURITY)
-    rl = _weight(F.coalesce(vector_metric(vector, "RL"), F.lit("X")), REMEDIATION_LEVEL)
-    rc = _weight(F.coalesce(vector_metric(vector, "RC"), F.lit("X")), REPORT_CONFIDENCE)
-    return roundup(base_score(vector) * e * rl * rc)
+    e = _weight(F.coalesce(m["E"], F.lit("X")), EXPLOIT_MATURITY)
+    rl = _weight(F.coalesce(m["RL"], F.lit("X")), REMEDIATION_LEVEL)
+    rc = _weight(F.coalesce(m["RC"], F.lit("X")), REPORT_CONFIDENCE)
+    return roundup(base * e * rl * rc)
+
+
+def base_score(vector: Column) -> Column:
+    return base_score_from(metrics(vector))
+
+
+def temporal_score(vector: Column) -> Column:
+    m = metrics(vector)
+    return temporal_score_from(base_score_from(m), m)
+
+
+def with_scores(df, vector: str = "vector", base: str = "base_calc", temporal: str = "temporal_calc"):
+    """Add recomputed scores to ``df``, parsing each vector's metrics once.
+
+    The metrics are projected first and the scores computed from those columns, so the vector
+    is not re-split for every term of the formulas.
+    """
+    parsed = df.select("*", *[vector_metric(F.col(vector), n).alias(f"_m_{n}") for n in METRICS])
+    cols = {n: F.col(f"_m_{n}") for n in METRICS}
+    scored = parsed.select("*", base_score_from(cols).alias(base))
+    scored = scored.select("*", temporal_score_from(F.col(base), cols).alias(temporal))
+    return scored.drop(*[f"_m_{n}" for n in METRICS])

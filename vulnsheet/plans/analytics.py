@@ -353,12 +353,10 @@ def cvss_vector_metrics(docs: DataFrame) -> DataFrame:
 
 def cvss_recompute(docs: DataFrame) -> DataFrame:
     """CVSS v3.1 base and temporal scores recomputed from each vector, flagged where stated ones differ."""
-    from vulnsheet.functions.cvss import base_score, temporal_score
+    from vulnsheet.functions.cvss import with_scores
     sets = _score_sets(docs).where(F.col("vector").startswith("CVSS:3.1/"))
     g = sets.groupBy("vector", "base_score", "temporal_score").agg(F.count("*").alias("score_sets"))
-    v = F.col("vector")
-    out = g.select("vector", "base_score", "temporal_score", base_score(v).alias("base_calc"),
-                   temporal_score(v).alias("temporal_calc"), "score_sets")
+    out = with_scores(g)
     return out.select("vector", "base_score", "temporal_score", "base_calc", "temporal_calc",
                       F.coalesce(F.col("base_score") == F.col("base_calc"), F.lit(False)).alias("base_ok"),
                       F.coalesce(F.col("temporal_score") == F.col("temporal_calc"), F.lit(False)).alias("temporal_ok"),
