@@ -104,9 +104,12 @@ def product_state_rows(docs: DataFrame) -> DataFrame:
                  F.explode("f.Items").alias("i")).select(
         "feed", F.col("i.ProductID").alias("product_id"), "doc_id", "current_release", "family",
         F.col("i.Value").alias("name")).where(F.col("product_id").isNotNull())
+    # per name, the smallest family holding it; then the smallest non-null name with its family
+    by_name = i.groupBy("feed", "product_id", "doc_id", "name").agg(
+        F.first("current_release").alias("current_release"), F.min("family").alias("family"))
     best = F.min(F.when(F.col("name").isNotNull(), F.struct("name", "family")))
-    return i.groupBy("feed", "product_id", "doc_id").agg(F.first("current_release").alias("current_release"),
-                                                         best.alias("nf"))
+    return by_name.groupBy("feed", "product_id", "doc_id").agg(F.first("current_release").alias("current_release"),
+                                                               best.alias("nf"))
 
 
 def product_dimension_view(state: DataFrame) -> DataFrame:

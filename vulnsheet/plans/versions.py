@@ -99,8 +99,9 @@ def product_dimension(docs: DataFrame) -> DataFrame:
     latest_doc = defs.groupBy("feed", "product_id").agg(
         F.max(F.struct(*VERSION_ORDER)).alias("latest"), F.min("current_release").alias("first_seen"),
         F.max("current_release").alias("last_seen"), F.count_distinct("doc_id").alias("documents"))
-    named = defs.where(F.col("name").isNotNull()).groupBy("feed", "product_id", "doc_id").agg(
-        F.min(F.struct("name", "family")).alias("nf"))
+    by_name = defs.where(F.col("name").isNotNull()).groupBy("feed", "product_id", "doc_id", "name").agg(
+        F.min("family").alias("family"))
+    named = by_name.groupBy("feed", "product_id", "doc_id").agg(F.min(F.struct("name", "family")).alias("nf"))
     j = latest_doc.join(named, (latest_doc["feed"] == named["feed"]) & (latest_doc["product_id"] == named["product_id"])
                         & (F.col("latest.doc_id") == named["doc_id"]), "left")
     return j.select(latest_doc["feed"], latest_doc["product_id"], F.col("nf.name").alias("name"),
