@@ -7,6 +7,7 @@ import pytest
 
 from tests.compare import assert_same_rows
 from vulnsheet import jobs
+from vulnsheet.streaming import jobs as stream_jobs
 from vulnsheet.plans import oracle_sql
 
 
@@ -21,5 +22,6 @@ CASES = [(n, f) for n in oracle_sql.names()
 @pytest.mark.parametrize("name,folder", CASES)
 def test_job_matches_reference_sql(spark, request, name, folder):
     data = request.getfixturevalue(folder)
-    df = getattr(jobs, name)(spark, data)
+    job = getattr(jobs, name, None) or getattr(stream_jobs, name)
+    df = job(spark, data)
     assert_same_rows(df, data, oracle_sql.load(name))
