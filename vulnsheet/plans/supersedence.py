@@ -1,18 +1,20 @@
 """Supersedence of security updates: which updates each update replaces, directly or in chains.
 
-The transitive closure is computed by path doubling: each round joins the known reachability
-pairs with themselves, so a chain of length L needs about log2(L) rounds. Each round's pairs
-are checkpointed to the shared checkpoint folder, which cuts the lineage and makes a lost
-executor cost one round at most.
+The transitive closure is computed by semi-naive path doubling, so a chain of length L needs
+about log2(L) rounds and each round joins only the pairs found in the round before. Each
+round's new pairs are written as a table in the shared checkpoint folder, which cuts the
+lineage and makes a lost executor cost one round at most.
 """
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vulnsheet.operators.documents import vulnerability_fields
-from vulnsheet.session import shared_dir
+from vulnsheet.session import new_output_dir
 
 VENDOR_FIX = 2
 
@@ -31,21 +33,39 @@ def supersedence_edges(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def transitive_closure(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """All pairs (u, v) with a path of one or more edges from u to v."""
+    """All pairs (u, v) with a path of one or more edges from u to v.
+
+    Semi-naive path doubling: after round k the closure holds every path of up to 2^k edges.
+    A new pair of a round always uses a pair found in the round before, so each round joins
+    only those new pairs (``delta``) with the closure, in both orders, and keeps what is not
+    known yet. The closure is the union of the disjoint deltas. Each delta is written as a parquet
+    table in the shared folder and read back, so lineage stays flat however many rounds run.
+    """
     spark = edges.sparkSession
-    shared_dir(spark)
-    closure = edges.select("u", "v").distinct().checkpoint()
-    size = closure.count()
-    for _ in range(max_rounds):
-        left = closure.select("u", F.col("v").alias("mid"))
-        right = closure.select(F.col("u").alias("mid"), "v")
-        longer = left.join(right, "mid").select("u", "v")
-        grown = closure.unionByName(longer).distinct().checkpoint()
-        new_size = grown.count()
-        closure = grown
-        if new_size == size:
+    folder = new_output_dir(spark, "closure")
+
+    def save(df: DataFrame, i: int) -> DataFrame:
+        path = os.path.join(folder, f"round={i}")
+        df.write.mode("overwrite").parquet(path)
+        return spark.read.parquet(path)
+
+    delta = save(edges.select("u", "v").distinct(), 0)
+    pieces = [delta]
+    closure = delta
+    for i in range(1, max_rounds + 1):
+        if delta.isEmpty():
             return closure
-        size = new_size
+        c_left = closure.select("u", F.col("v").alias("mid"))
+        c_right = closure.select(F.col("u").alias("mid"), "v")
+        d_left = delta.select("u", F.col("v").alias("mid"))
+        d_right = delta.select(F.col("u").alias("mid"), "v")
+        longer = d_left.join(c_right, "mid").select("u", "v").unionByName(
+            c_left.join(d_right, "mid").select("u", "v"))
+        delta = save(longer.distinct().join(closure, ["u", "v"], "left_anti"), i)
+        pieces.append(delta)
+        closure = pieces[0]
+        for piece in pieces[1:]:
+            closure = closure.unionByName(piece)
     raise RuntimeError(f"supersedence closure did not converge in {max_rounds} rounds")
 
 
