@@ -53,8 +53,18 @@ def ingest_files(files: DataFrame, out_dir: str) -> DataFrame:
 
 
 def report_from_files(files: DataFrame, out_dir: str, family: str = "Windows") -> DataFrame:
-    """The family report over the valid landed files (doc_id = file_id); invalid files are listed
-    in ``<out>/quarantine``."""
-    checked = validate_files(files)
-    quarantine_rows(checked).write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine"))
-    return product_report(documents_from_files(checked), family)
+    """The family report over the valid landed files (doc_id = file_id).
+
+    Bodies are parsed once: valid documents land as parquet under ``<out>/documents`` and
+    invalid files are listed in ``<out>/quarantine``; the report then reads the landed table,
+    so its scan is pruned to the fields the report uses.
+    """
+    spark = files.sparkSession
+    docs_dir = os.path.join(out_dir, "documents")
+    checked = validate_files(files).persist()
+    try:
+        quarantine_rows(checked).write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine"))
+        documents_from_files(checked).write.mode("overwrite").parquet(docs_dir)
+    finally:
+        checked.unpersist()
+    return product_report(spark.read.parquet(docs_dir), family)
