@@ -49,15 +49,19 @@ def committed_batches(spark: SparkSession, sink: str, before: int | None = None)
 
 
 def read_sink(spark: SparkSession, sink: str, schema, before: int | None = None) -> DataFrame:
-    """Rows of the committed batches (those before ``before`` when given), with their batch_id."""
-    ids = committed_batches(spark, sink, before)
-    if not ids:
-        return spark.createDataFrame([], schema).withColumn("batch_id", F.lit(None).cast("int"))
-    frames = [spark.read.schema(schema).parquet(batch_path(sink, i)).withColumn("batch_id", F.lit(i)) for i in ids]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    """Rows of the committed batches (those before ``before`` when given), with their batch_id.
+
+    The sink is read as one dataset partitioned by batch_id, so the plan does not grow with the
+    number of batches and ``before`` prunes partitions. Only committed files are visible: a
+    batch's files are moved into place when its write commits.
+    """
+    from pyspark.sql import types as T
+    base = spark.createDataFrame([], schema).schema if isinstance(schema, str) else schema
+    full = T.StructType(base.fields + [T.StructField("batch_id", T.IntegerType())])
+    if not committed_batches(spark, sink):
+        return spark.createDataFrame([], full)
+    rows = spark.read.schema(full).option("basePath", sink).parquet(sink)
+    return rows if before is None else rows.where(F.col("batch_id") < before)
 
 
 def run_to_completion(stream: DataFrame, on_batch: Callable[[DataFrame, int], None], checkpoint: str,
