@@ -92,8 +92,7 @@ def revision_dates(spark, data_dir):
 
 
 def select_release(spark, data_dir, keys=("2023-Jul",)):
-    docs = _docs(spark, data_dir)
-    chosen = docs.where(F.col("doc_key").isin(list(keys))) if keys else docs.limit(0)
+    chosen = tables.select_release(_docs(spark, data_dir), keys)
     return chosen.select("doc_id", "feed", "tracking_id", "doc_key", "revision", "current_release")
 
 

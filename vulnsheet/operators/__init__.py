@@ -5,6 +5,7 @@ from vulnsheet.operators.nested import (
     drop_strict,
     drop_tolerant,
     explode_list,
+    filter_family,
     flatten_structs,
     prefix_columns,
     slice_records,

@@ -116,6 +116,11 @@ def drop_tolerant(df: DataFrame, *names: str) -> DataFrame:
     return df.drop(*names)
 
 
+def filter_family(df: DataFrame, family: str = "Windows", column: str = "Name") -> DataFrame:
+    """Keep rows whose family name equals ``family`` exactly (case and spaces count)."""
+    return df.where(F.col(_quote(column)) == F.lit(family))
+
+
 def drop_null_rows(df: DataFrame, *columns: str) -> DataFrame:
     """Keep rows where all the given columns are non-null."""
     condition = None

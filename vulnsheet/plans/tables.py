@@ -16,6 +16,7 @@ from vulnsheet.operators.documents import distinct_documents, elements, family_i
 from vulnsheet.operators.nested import (
     drop_strict,
     explode_list,
+    filter_family,
     flatten_structs,
     prefix_columns,
     slice_records,
@@ -26,6 +27,12 @@ from vulnsheet.operators.nested import (
 KEYS = ("doc_id", "doc_key")
 
 
+def select_release(docs: DataFrame, keys=("2023-Jul",)) -> DataFrame:
+    """The landed rows of the given release months (exact doc_key match; an empty list selects
+    nothing). With documents stored partitioned by doc_key this is a partition filter."""
+    return docs.where(F.col("doc_key").isin(list(keys)))
+
+
 def vulnerabilities(docs: DataFrame) -> DataFrame:
     """One row per Vulnerability element, with its position in the array (from 0)."""
     e = elements(docs, "CVE", "Ordinal", "Title")
@@ -130,7 +137,7 @@ def product_tree(docs: DataFrame, family: str = "Windows") -> DataFrame:
     """
     d = distinct_documents(docs, "doc_key", F.col("ProductTree.Branch").alias("Branch"))
     families = unnest_path(d, ["Branch", "Items"], keep=KEYS)
-    chosen = families.where(F.col("Name") == F.lit(family)).select(*KEYS, "Items")
+    chosen = filter_family(families, family).select(*KEYS, "Items")
     items = explode_list(chosen, "Items")
     flat = flatten_structs(items.select(*KEYS, F.col("Items.ProductID").alias("ProductID"),
                                         F.col("Items.Value").alias("Value")), keep=KEYS)
