@@ -106,7 +106,8 @@ def product_report_compat(spark, data_dir):
     return report.product_report(_docs(spark, data_dir), mode=report.COMPAT)
 
 
-def reference_report(spark, data_dir):
+def sliced_compat_report(spark, data_dir):
+    """The compat report over the second and third vulnerability of each document only."""
     return report.product_report(_docs(spark, data_dir), mode=report.COMPAT, positions=(1, 3))
 
 
