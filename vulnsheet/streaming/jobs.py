@@ -133,7 +133,15 @@ def run_incremental_report(spark: SparkSession, source: str, out_dir: str, famil
     sink, checkpoint = _dirs(out_dir)
     versions_sink = os.path.join(out_dir, "versions")
 
-    def on_batch(df: DataFrame, batch_id: int) -> None:
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        # the batch feeds the version check, the report pieces and the final join: cache it once
+        df = batch.persist()
+        try:
+            write_current(df, batch_id)
+        finally:
+            df.unpersist()
+
+    def write_current(df: DataFrame, batch_id: int) -> None:
         best = df.groupBy("tracking_id").agg(F.max(F.struct("current_release", "doc_id")).alias("b")).select(
             "tracking_id", F.col("b.doc_id").alias("doc_id"), F.col("b.current_release").alias("current_release"))
         known = read_sink(spark, versions_sink, VERSION_SCHEMA, before=batch_id).groupBy("tracking_id").agg(
