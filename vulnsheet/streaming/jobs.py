@@ -44,6 +44,7 @@ def final_landings(spark: SparkSession, sink: str) -> DataFrame:
 
 
 def landing_dedup_stream(spark, data_dir):
+    """Each landed doc_id once, from the landing stream."""
     tune(spark)
     return run_landing_dedup(spark, table_path(data_dir, "advisory_docs"), new_output_dir(spark, "landing_dedup"))
 
@@ -75,6 +76,7 @@ def run_exploited_alerts(spark: SparkSession, source: str, out_dir: str, files_p
 
 
 def exploited_alert_stream(spark, data_dir):
+    """One alert per CVE the first time a landed document reports it exploited."""
     tune(spark)
     return run_exploited_alerts(spark, table_path(data_dir, "advisory_docs"), new_output_dir(spark, "alerts"))
 
@@ -112,6 +114,7 @@ def latest_counts(spark: SparkSession, sink: str) -> DataFrame:
 
 
 def feed_window_counts_stream(spark, data_dir):
+    """Documents and vulnerabilities per feed and release day, updated as rows land."""
     tune(spark)
     return run_feed_window_counts(spark, table_path(data_dir, "advisory_docs"), new_output_dir(spark, "feed_counts"))
 
@@ -174,6 +177,7 @@ def current_report(spark: SparkSession, sink: str, versions_sink: str) -> DataFr
 
 
 def incremental_report_stream(spark, data_dir):
+    """The family report of each publisher document's current version, kept up to date."""
     tune(spark)
     return run_incremental_report(spark, table_path(data_dir, "advisory_docs"), new_output_dir(spark, "incremental"))
 
@@ -206,5 +210,6 @@ def run_files_ingest(spark: SparkSession, source: str, out_dir: str, files_per_b
 
 
 def cvrf_files_stream_ingest(spark, data_dir):
+    """Continuous validation and landing of JSON files, with quarantine."""
     tune(spark)
     return run_files_ingest(spark, table_path(data_dir, "cvrf_files"), new_output_dir(spark, "files_ingest"))
