@@ -119,7 +119,7 @@ def product_report(spark, data_dir):
 
 
 def product_report_compat(spark, data_dir):
-    """The Windows family report with the original job's text keys and right join."""
+    """The Windows family report with the legacy text keys and right join."""
     return report.product_report(_docs(spark, data_dir), mode=report.COMPAT)
 
 
@@ -139,7 +139,7 @@ def denormalize(spark, data_dir):
 
 
 def denormalize_compat(spark, data_dir):
-    """The wide table with the original job's keys and right join."""
+    """The wide table with the legacy text keys and right join."""
     return report.denormalize(_docs(spark, data_dir), mode=report.COMPAT)
 
 

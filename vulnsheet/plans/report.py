@@ -5,7 +5,7 @@ Two matching rules are offered:
 * ``scoped`` (default): children join a score row by document, CVE and product id. Each score
   set's product list is exploded, so every product gets its score. Remediations are
   de-duplicated records.
-* ``compat``: the original spreadsheet job's keys. A score set's product list becomes one
+* ``compat``: the legacy report's keys. A score set's product list becomes one
   ``'; '``-joined text key. Threats join by that key alone, within the document. Remediations are
   exploded, not de-duplicated, and paired with the threat's key, null matching null. Every
   remediation row is kept (a right join). CVE joins treat null as equal to null.
