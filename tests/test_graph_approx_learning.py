@@ -116,3 +116,15 @@ def test_classifier_held_out_auc(spark, sf001):
         assert _auc(pairs) >= 0.75
     else:
         assert positives > 0 and _auc(pairs) >= 0.5
+
+
+def test_note_topics_cover_every_note_once(spark, sf001):
+    docs = read_table(spark, sf001, "advisory_docs")
+    out = learning.note_topic_clusters(docs, topics=6)
+    notes = docs.dropDuplicates(["doc_id"]).select("doc_id", F.posexplode("Vulnerability").alias("p", "v")).select(
+        "doc_id", F.explode("v.Notes").alias("n")).where(F.col("n.Title").isin("Description", "FAQ"))
+    rows = out.collect()
+    assert len(rows) == notes.count()
+    assert len({(r.doc_id, r.position, r.note_position) for r in rows}) == len(rows)
+    assert {r.topic for r in rows} <= set(range(6))
+    assert all(r.topic_terms for r in rows)
