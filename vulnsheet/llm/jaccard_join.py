@@ -16,8 +16,9 @@ from vulnsheet.llm.components import components, stored
 from vulnsheet.llm.words import mix, window_hashes, word_hashes
 from vulnsheet.session import shared_dir
 
-SETS = "doc_id long, n_shingles long, digest binary, shingles binary"
+SETS = "doc_id long, n_shingles long, alone long, digest binary, shingles binary"
 SMALL = 64
+BLOCK = 2000
 
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
@@ -36,11 +37,6 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     return out
 
 
-def linked(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
-    both = len(np.intersect1d(a, b, assume_unique=True))
-    return both > 0 and 100 * both >= percent * (len(a) + len(b) - both)
-
-
 def size_band(n: int, percent: int) -> int:
     """Bands are so wide that similar sets are in the same or in neighbouring ones."""
     return int(np.log(n) / -np.log(percent / 100) + 1e-9)
@@ -95,6 +91,8 @@ def candidate_sets(docs: DataFrame, width: int, percent: int, part_bytes: int) -
         return parts.replies(owner[shared], hashes[shared])
 
     def finish(key: tuple, table: pa.Table, answers: pa.Table) -> pa.Table:
+        if not len(table):
+            return pa.Table.from_pylist([], pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("alone", pa.int64()), ("digest", pa.binary()), ("shingles", pa.binary())]))
         found = shingle_sets(table["text"], width)
         elsewhere = parts.received(answers)[0]
         here, times = np.unique(np.concatenate([np.zeros(0, np.uint64), *found]) >> short << short, return_counts=True)
@@ -103,26 +101,70 @@ def candidate_sets(docs: DataFrame, width: int, percent: int, part_bytes: int) -
         for shingles in found:
             common = int(parts.contains(elsewhere, shingles >> short << short).sum())
             keep = common and 100 * common >= percent * len(shingles)
-            rows.append((len(shingles), hashlib.blake2b(shingles.tobytes(), digest_size=16).digest() if keep else None, parts.pack(shingles) if keep else None))
-        n, digests, sets = zip(*rows, strict=True) if rows else ((), (), ())
-        return pa.table({"doc_id": table["doc_id"], "n_shingles": pa.array(n, pa.int64()), "digest": pa.array(digests, pa.binary()), "shingles": pa.array(sets, pa.binary())})
+            rows.append((len(shingles), len(shingles) - common, hashlib.blake2b(shingles.tobytes(), digest_size=16).digest() if keep else None, parts.pack(shingles) if keep else None))
+        n, alone, digests, sets = zip(*rows, strict=True)
+        return pa.table({"doc_id": table["doc_id"], "n_shingles": pa.array(n, pa.int64()), "alone": pa.array(alone, pa.int64()), "digest": pa.array(digests, pa.binary()), "shingles": pa.array(sets, pa.binary())})
 
     return parts.exchange(parts.hashed_parts(docs, n_parts), send, combine, finish, SETS)
 
 
-def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a``, ``b`` whose sets are similar."""
+def compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Whether the sets of a leader ``a`` (given by ``rank_a``) and of ``b`` are similar."""
 
-    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            good = [linked(parts.unpack(x.as_py())[0], parts.unpack(y.as_py())[0], percent) for x, y in zip(batch["x"], batch["y"], strict=True)]
-            yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
+            similar = []
+            for x, y in zip(batch["x"], batch["y"], strict=True):
+                x, y = parts.unpack(x.as_py())[0], parts.unpack(y.as_py())[0]
+                both = int(parts.contains(x, y).sum())
+                similar.append(100 * both >= percent * (len(x) + len(y) - both))
+            yield pa.RecordBatch.from_arrays([batch["a"], batch["b"], pa.array(similar, pa.bool_())], ["a", "b", "similar"])
+
+    leaders = sets.select(F.col("id").alias("a"), F.col("rank").alias("rank_a"), F.col("shingles").alias("x"))
+    others = sets.select(F.col("id").alias("b"), F.col("shingles").alias("y"))
+    return pairs.join(others, "b").join(leaders, "rank_a").select("a", "b", "x", "y").mapInArrow(compare, "a long, b long, similar boolean")
 
-    left = sets.select(F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("shingles").alias("x"))
-    right = sets.select(F.col("id").alias("b"), F.col("n").alias("n_b"), F.col("shingles").alias("y"))
-    near = (F.col("n_a") * 100 >= F.col("n_b") * percent) & (F.col("n_b") * 100 >= F.col("n_a") * percent)
-    sized = pairs.join(left.select("a", "n_a"), "a").join(right, "b").where(near)
-    return sized.join(left.select("a", "x"), "a").select("a", "b", "x", "y").mapInArrow(check, "a long, b long")
+
+def links_between(results: DataFrame, roots: DataFrame, sets: DataFrame, percent: int, folder: str) -> DataFrame:
+    """Links of sets that are not in their leader's component with any other set of that leader.
+
+    Both sides are cut into blocks of about BLOCK sets, and a task compares two blocks with an index
+    of their shingles. It returns one link per set and component, never all pairs.
+    """
+    root_of = lambda side: roots.toDF(side, f"root_{side}")
+    family = results.join(root_of("b"), "b", "left").join(root_of("a"), "a", "left")
+    family = family.select("a", "b", F.coalesce("root_b", "b").alias("root"), F.coalesce("root_a", "a").alias("root_a"))
+    family = stored(family.withColumn("open", F.col("root") != F.col("root_a")).drop("root_a"), folder)
+    sizes = family.groupBy("a").agg(F.count("*").alias("n"), F.count_if("open").alias("n_open")).where("n_open > 0 and n > 1")
+    sizes = sizes.select("a", F.expr(f"int(n DIV {BLOCK} + 1)").alias("blocks"), F.expr(f"int(n_open DIV {BLOCK} + 1)").alias("open_blocks"))
+    rows = family.join(sizes, "a").join(sets.select(F.col("id").alias("b"), "shingles"), "b")
+    number = lambda n: F.pmod(F.xxhash64("b"), F.col(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    columns = ["a", "i", "j", "b", "root", "shingles"]
+    all_sets = rows.withColumn("i", number("blocks")).withColumn("j", every("open_blocks")).select(columns)
+    open_sets = rows.where("open").withColumn("j", number("open_blocks")).withColumn("i", every("blocks")).select(columns).toDF(*columns)
+
+    def compare(some: pa.Table, others: pa.Table) -> pa.Table:
+        found: list[tuple[int, int]] = []
+        if len(some) and len(others):
+            ids, owner_root = np.asarray(some["b"]), np.asarray(some["root"])
+            arrays = [parts.unpack(x)[0] for x in some["shingles"].to_pylist()]
+            length = np.array([len(x) for x in arrays])
+            flat = np.concatenate(arrays)
+            order = np.argsort(flat, kind="stable")
+            flat, owner = flat[order], np.repeat(np.arange(len(arrays)), length)[order]
+            for b, root, block in zip(*(others[c].to_pylist() for c in ("b", "root", "shingles")), strict=True):
+                mine = parts.unpack(block)[0]
+                low, high = np.searchsorted(flat, mine), np.searchsorted(flat, mine, "right")
+                n = high - low
+                places = np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())
+                both = np.bincount(owner[places], minlength=len(arrays))
+                near = np.flatnonzero((100 * both >= percent * (length + len(mine) - both)) & (owner_root != root))
+                _, one = np.unique(owner_root[near], return_index=True)
+                found += [(b, int(i)) for i in ids[near[one]]]
+        return pa.table({"a": pa.array([x for x, _ in found], pa.int64()), "b": pa.array([y for _, y in found], pa.int64())})
+
+    return all_sets.groupBy("a", "i", "j").cogroup(open_sets.groupBy("a", "i", "j")).applyInArrow(compare, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, part_bytes: int = parts.PART_BYTES) -> DataFrame:
@@ -130,10 +172,10 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, part_byt
     ``percent`` / 100, and give each the smallest ``doc_id`` that it reaches by links.
 
     Equal sets are merged first. Sets that share a sketch key (see ``sketch_keys``) are candidates.
-    Within a key, all are compared with the first one; that settles groups of near copies in one
-    step, however large. Where a key still joins several components, its next sets take the part of
-    the first, twice as many in each round, until every pair that could join two components has been
-    compared. So no link between components is lost, and pairs inside a component are not listed.
+    Each is compared with the leader of its key: the set with the fewest shingles of its own, which
+    in a family of near copies is the original or close to it. That puts most of a family in one
+    component with one comparison per copy. Sets that are not in their leader's component are then
+    compared with all others of that leader, in blocks, so that no link between components is lost.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. Words are plain, A-Z in lower
     case. A text of fewer words is one shingle; null and empty texts have none and no links.
@@ -144,30 +186,22 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, part_byt
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"))
     found = stored(candidate_sets(docs, width, percent, part_bytes), folder)
     named = found.where("doc_id is not null and digest is not null")
-    sets = stored(named.groupBy("digest").agg(F.min("doc_id").alias("id"), F.any_value("n_shingles").alias("n"), F.any_value("shingles").alias("shingles")), folder)
+    sets = named.groupBy("digest").agg(F.min("doc_id").alias("id"), F.min("alone").alias("alone"), F.any_value("shingles").alias("shingles"))
+    # Equal ranks are rare, and would only give a key two leaders.
+    sets = stored(sets.withColumn("rank", F.expr("shiftleft(alone, 40) + pmod(id, shiftleft(1L, 40))")), folder)
 
     def keys_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys = [sketch_keys(parts.unpack(s.as_py())[0], percent) for s in batch["shingles"]]
-            yield pa.RecordBatch.from_pydict({"key": np.concatenate([np.zeros(0, np.int64), *keys]), "id": np.repeat(np.asarray(batch["id"]), [len(k) for k in keys])})
+            yield pa.RecordBatch.from_pydict({"key": np.concatenate([np.zeros(0, np.int64), *keys]), "rank": np.repeat(np.asarray(batch["rank"]), [len(k) for k in keys])})
 
-    keys = sets.select("id", "shingles").mapInArrow(keys_of, "key long, id long")
-    firsts = keys.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").select("key", "first")
-    keys = stored(keys.join(firsts, "key"), folder)
+    members = sets.select("rank", "shingles").mapInArrow(keys_of, "key long, rank long")
+    leaders = members.groupBy("key").agg(F.min("rank").alias("rank_a"), F.max("rank").alias("last")).where("rank_a < last").select("key", "rank_a")
+    pairs = members.join(leaders, "key").where("rank > rank_a").select("rank_a", "rank").distinct()
+    results = stored(compared(pairs.join(sets.select("rank", F.col("id").alias("b")), "rank").select("rank_a", "b"), sets, percent), folder)
     copies = named.join(sets.select("digest", "id"), "digest").select(F.col("doc_id").alias("a"), F.col("id").alias("b"))
-    links = verified(keys.where("id <> first").select(F.col("first").alias("a"), F.col("id").alias("b")).distinct(), sets, percent)
-    roots = components(copies.union(links), folder)
-
-    tried = 1
-    while True:
-        labelled = keys.select("key", "id").join(roots, "id", "left").select("key", "id", F.coalesce("root", "id").alias("root"))
-        mixed = labelled.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("size")).where(f"low < high and size > {tried}")
-        rest = stored(labelled.join(mixed.select("key"), "key").withColumn("place", F.expr("row_number() over (partition by key order by id)")), folder)
-        if rest.isEmpty():
-            break
-        leaders = rest.where(F.col("place").between(tried + 1, 3 * tried)).select("key", F.col("id").alias("a"), F.col("root").alias("root_a"), F.col("place").alias("place_a"))
-        pairs = leaders.join(rest, "key").where("place > place_a and root <> root_a").select("a", F.col("id").alias("b")).distinct()
-        links = verified(pairs, sets, percent)
-        roots = components(roots.toDF("a", "b").union(links), folder)
-        tried *= 3
+    roots = components(copies.union(results.where("similar").select("a", "b")), folder)
+    more = stored(links_between(results, roots, sets, percent, folder), folder)
+    if not more.isEmpty():
+        roots = components(roots.toDF("a", "b").union(more), folder)
     return found.join(roots.withColumnRenamed("id", "doc_id"), "doc_id", "left").select("doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("component_id"))

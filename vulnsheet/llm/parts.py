@@ -19,7 +19,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-PART_BYTES = 16 << 20
+PART_BYTES = 8 << 20
 BUCKET_ITEMS = 1 << 20
 BLOCKS = "bucket int, part int, block binary"
 REPLIES = "part int, block binary"
