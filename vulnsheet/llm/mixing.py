@@ -103,7 +103,7 @@ def plan_mixture(
     rows = placed.join(blocks, ["rank", "block"])
     block = Window.partitionBy("rank", "block")
     rows = rows.withColumn("run", F.sum("size").over(block.orderBy("key", "doc_id").rowsBetween(Window.unboundedPreceding, 0)))
-    rows = rows.withColumn("fits", F.col("run") <= F.col("room"))
+    rows = rows.withColumn("fits", (F.col("room") > 0) & (F.col("run") <= F.col("room")))
     rows = rows.withColumn("left", F.col("room") - F.coalesce(F.max(F.when(F.col("fits"), F.col("run"))).over(block), F.lit(0)))
     short = F.sum(F.when(~F.col("fits"), F.col("size")).otherwise(0)).over(block.orderBy("size", "key", "doc_id").rowsBetween(Window.unboundedPreceding, 0))
     rows = rows.withColumn("extra", F.col("fits") | ((F.col("room") > 0) & (short - F.col("size") / 2 <= F.col("left"))))
