@@ -29,7 +29,7 @@ def vector_parts(vector: Column) -> Column:
 def vector_version(vector: Column) -> Column:
     """``x`` of a leading ``CVSS:x`` part, else null."""
     first = F.get(vector_parts(vector), 0)
-    return F.when(first.startswith("CVSS:"), F.substring(first, 6, 1 << 20))
+    return F.when(first.startswith("CVSS:"), F.regexp_replace(first, "^CVSS:", ""))
 
 
 def vector_metric(vector: Column, name: str) -> Column:
@@ -39,7 +39,7 @@ def vector_metric(vector: Column, name: str) -> Column:
         lambda p, i: ~((i == 0) & p.startswith("CVSS:")) & (F.substring_index(p, ":", 1) == F.lit(name)) & p.contains(":"),
     )
     part = F.get(parts, 0)
-    return F.substring(part, len(name) + 2, 1 << 20)
+    return F.regexp_replace(part, "^[^:]*:", "")
 
 
 def _weight(value: Column, table: dict[str, float]) -> Column:

@@ -152,7 +152,7 @@ def exploit_flag(description: Column) -> Column:
     """True when an exploit-status text (``name:value;...``) says Exploited = Yes (case-insensitive)."""
     def says_exploited(pair: Column) -> Column:
         name = F.lower(F.trim(F.substring_index(pair, ":", 1)))
-        value = F.lower(F.trim(F.substring(pair, F.instr(pair, ":") + 1, 1 << 20)))
+        value = F.lower(F.trim(F.regexp_replace(pair, "^[^:]*:", "")))
         return pair.contains(":") & (name == "exploited") & (value == "yes")
     return F.exists(F.split(description, ";"), says_exploited)
 
@@ -233,7 +233,7 @@ def cve_rollup_cube(docs: DataFrame) -> DataFrame:
     per_doc = distinct_documents(
         docs, feed_id("feed").alias("feed"), month_label("doc_key").alias("month"),
         F.aggregate(F.col("Vulnerability.CVSSScoreSets"), F.lit(0).cast("long"),
-                    lambda acc, s: acc + F.coalesce(F.size(s), F.lit(0))).alias("n_sets"))
+                    lambda acc, s: acc + F.coalesce(F.array_size(s), F.lit(0))).alias("n_sets"))
     level = (F.when(F.grouping_id() == 0, 0).when(F.grouping_id() == 1, 1).otherwise(2)).cast("int")
     sets = per_doc.rollup("feed", "month").agg(F.coalesce(F.sum("n_sets"), F.lit(0)).cast("long").alias("score_sets"),
                                                level.alias("level"))
@@ -268,7 +268,7 @@ def family_names(docs: DataFrame, default: str = "Windows") -> DataFrame:
     f = d.select("doc_id", F.explode("F").alias("f")).where(F.col("f.Name").isNotNull())
     g = f.groupBy(F.col("f.Name").alias("name")).agg(
         F.count_distinct("doc_id").alias("documents"),
-        F.sum(F.coalesce(F.size("f.Items"), F.lit(0))).cast("long").alias("products"))
+        F.sum(F.coalesce(F.array_size("f.Items"), F.lit(0))).cast("long").alias("products"))
     loose = F.lower(F.trim("name"))
     return g.select("name", loose.alias("loose"), "documents", "products",
                     (F.col("name") == default).alias("exact_default"),

@@ -24,7 +24,7 @@ ELEMENT_FIELDS = ("CVE", "Title", "Notes", "ProductStatuses", "Threats", "CVSSSc
 
 
 def _n(array) -> F.Column:
-    return F.coalesce(F.size(array), F.lit(0)).cast("double")
+    return F.coalesce(F.array_size(array), F.lit(0)).cast("double")
 
 
 def exploit_examples(docs: DataFrame) -> DataFrame:

@@ -12,7 +12,18 @@ CHILD_COLLECTIONS = ("Notes", "ProductStatuses", "Threats", "CVSSScoreSets", "Re
 
 def _count(array: Column, predicate) -> Column:
     """Elements of ``array`` meeting ``predicate``; 0 for a null array."""
-    return F.coalesce(F.size(F.filter(array, predicate)), F.lit(0))
+    return F.coalesce(F.array_size(F.filter(array, predicate)), F.lit(0))
+
+
+def _repeated(texts: Column) -> Column:
+    """How many different texts an array holds more than once: equal neighbours in sorted order."""
+    start = F.struct(F.lit(None).cast("string").alias("last"), F.lit(False).alias("again"), F.lit(0).alias("n"))
+
+    def step(seen: Column, text: Column) -> Column:
+        again = F.coalesce(seen["last"] == text, F.lit(False))
+        return F.struct(text.alias("last"), again.alias("again"), (seen["n"] + (again & ~seen["again"]).cast("int")).alias("n"))
+
+    return F.aggregate(F.array_sort(F.filter(texts, lambda t: t.isNotNull())), start, step, lambda seen: seen["n"])
 
 
 def document_validation(docs: DataFrame, family: str = "Windows") -> DataFrame:
@@ -26,13 +37,11 @@ def document_validation(docs: DataFrame, family: str = "Windows") -> DataFrame:
     missing = _count(v, lambda e: F.exists(F.array(*[e.getField(c).isNull() for c in CHILD_COLLECTIONS]),
                                            lambda x: x))
     sets = F.flatten(F.filter(F.transform(v, lambda e: e.getField("CVSSScoreSets")), lambda x: x.isNotNull()))
-    unscored = _count(sets, lambda s: s.isNull() | F.coalesce(F.size(s.getField("ProductID")) == 0, F.lit(True)))
-    cves = F.transform(v, lambda e: e.getField("CVE"))
-    repeated = F.coalesce(F.size(F.array_distinct(F.filter(
-        cves, lambda c: c.isNotNull() & (F.size(F.filter(cves, lambda x: x == c)) > 1)))), F.lit(0))
+    unscored = _count(sets, lambda s: s.isNull() | F.coalesce(F.array_size(s.getField("ProductID")) == 0, F.lit(True)))
+    repeated = F.coalesce(_repeated(F.transform(v, lambda e: e.getField("CVE"))), F.lit(0))
     has_family = F.exists(F.col("F"), lambda f: f.getField("Name") == family)
     out = d.select(
-        "doc_id", F.coalesce(F.size(v), F.lit(0)).cast("int").alias("vulnerabilities"), missing.cast("int").alias("missing_children"),
+        "doc_id", F.coalesce(F.array_size(v), F.lit(0)).cast("int").alias("vulnerabilities"), missing.cast("int").alias("missing_children"),
         unscored.cast("int").alias("unscored_sets"),
         _count(v, lambda e: e.getField("CVE").isNull()).cast("int").alias("null_cves"),
         repeated.cast("int").alias("repeated_cves"), F.coalesce(has_family, F.lit(False)).alias("has_windows"))

@@ -18,7 +18,7 @@ required remediation join come before the multiplying outer joins.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vulnsheet.functions.keys import list_to_key
@@ -120,8 +120,7 @@ class Pieces:
     def family_products(self, family: str | None) -> DataFrame:
         """(doc_id, family, product id, name) of product items with a name; one family or all."""
         f = self.docs.select("doc_id", F.explode("F").alias("f"))
-        if family is not None:
-            f = f.where(F.col("f.Name") == F.lit(family))
+        f = f.where("f.Name is not null" if family is None else F.col("f.Name") == F.lit(family))
         items = f.select("doc_id", F.col("f.Name").alias("family"), F.explode("f.Items").alias("i")).select(
             F.col("doc_id").alias("tree_doc_id"), "family", F.col("i.ProductID").alias("tree_product"),
             F.col("i.Value").alias("ProductTree_Value"))
@@ -319,5 +318,13 @@ def family_reports(docs: DataFrame, mode: str = SCOPED) -> DataFrame:
 
 
 def sampled_report(docs: DataFrame, fraction: float = 0.01, seed: int = 17, family: str = "Windows") -> DataFrame:
-    """Each report row kept independently with probability ``fraction`` (Bernoulli sampling)."""
-    return product_report(docs, family).sample(withReplacement=False, fraction=fraction, seed=seed)
+    """Each report row kept independently with probability ``fraction`` (Bernoulli sampling).
+
+    The draw is a hash of the seed, the row's content and its number among equal rows, so a seed
+    gives the same sample however the rows are partitioned.
+    """
+    rows = product_report(docs, family)
+    numbered = rows.select(F.struct("*").alias("row"), F.xxhash64(*rows.columns).alias("content"))
+    numbered = numbered.withColumn("copy", F.row_number().over(Window.partitionBy("content").orderBy("content")))
+    draw = F.pmod(F.xxhash64(F.lit(seed), "content", "copy"), F.lit(1_000_000_007))
+    return numbered.where(draw < fraction * 1_000_000_007).select("row.*")

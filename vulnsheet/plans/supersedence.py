@@ -36,9 +36,9 @@ def transitive_closure(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     """All pairs (u, v) with a path of one or more edges from u to v.
 
     Semi-naive path doubling: after round k the closure holds every path of up to 2^k edges.
-    A new pair of a round always uses a pair found in the round before, so each round joins
-    only those new pairs (``delta``) with the closure, in both orders, and keeps what is not
-    known yet. The closure is the union of the disjoint deltas. Each delta is written as a parquet
+    A shortest path of a round starts with a pair found in the round before, and the closure has
+    the rest of it, so each round joins only those new pairs (``delta``) with the closure and keeps
+    what is not known yet. The closure is the union of the disjoint deltas. Each delta is written as a parquet
     table in the shared folder and read back, so lineage stays flat however many rounds run.
     """
     spark = edges.sparkSession
@@ -55,12 +55,9 @@ def transitive_closure(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     for i in range(1, max_rounds + 1):
         if delta.isEmpty():
             return closure
-        c_left = closure.select("u", F.col("v").alias("mid"))
         c_right = closure.select(F.col("u").alias("mid"), "v")
         d_left = delta.select("u", F.col("v").alias("mid"))
-        d_right = delta.select(F.col("u").alias("mid"), "v")
-        longer = d_left.join(c_right, "mid").select("u", "v").unionByName(
-            c_left.join(d_right, "mid").select("u", "v"))
+        longer = d_left.join(c_right, "mid").select("u", "v")
         delta = save(longer.distinct().join(closure, ["u", "v"], "left_anti"), i)
         pieces.append(delta)
         closure = pieces[0]

@@ -162,22 +162,19 @@ def all_product_items(docs: DataFrame, columns: Sequence[str] = ()) -> DataFrame
         "doc_id", *columns, "family", F.col("p.ProductID").alias("ProductID"), F.col("p.Value").alias("Value"))
 
 
-# Revision dates arrive in three text forms; each is matched exactly, then parsed.
+# Revision dates arrive in three text forms; each is matched exactly and brought to the first.
 REVISION_DATE_FORMS = (
-    (r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}$", "yyyy-MM-dd'T'HH:mm:ss"),
-    (r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z$", "yyyy-MM-dd'T'HH:mm:ss'Z'"),
-    (r"^\d{2}/\d{2}/\d{4}$", "MM/dd/yyyy"),
+    (r"^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2})$", "$1"),
+    (r"^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2})Z$", "$1"),
+    (r"^(\d{2})/(\d{2})/(\d{4})$", "$3-$1-$2T00:00:00"),
 )
 
 
 def parse_revision_date(column) -> F.Column:
     """A revision's text date as a timestamp without zone; unknown forms give null."""
     c = F.col(column) if isinstance(column, str) else column
-    expr = None
-    for pattern, fmt in REVISION_DATE_FORMS:
-        parsed = F.try_to_timestamp(c, F.lit(fmt)).cast("timestamp_ntz")
-        expr = F.when(c.rlike(pattern), parsed) if expr is None else expr.when(c.rlike(pattern), parsed)
-    return expr
+    forms = [F.when(c.rlike(pattern), F.regexp_replace(c, pattern, iso)) for pattern, iso in REVISION_DATE_FORMS]
+    return F.coalesce(*forms).try_cast("timestamp_ntz")
 
 
 def revision_dates(docs: DataFrame) -> DataFrame:

@@ -98,7 +98,7 @@ def run_feed_window_counts(spark: SparkSession, source: str, out_dir: str, files
     sink, checkpoint = _dirs(out_dir)
     s = landing_stream(spark, source, files_per_batch).select(
         "doc_id", feed_id("feed").alias("feed"), F.to_date("current_release").alias("day"),
-        F.coalesce(F.size("Vulnerability"), F.lit(0)).cast("long").alias("n"))
+        F.coalesce(F.array_size("Vulnerability"), F.lit(0)).cast("long").alias("n"))
     counts = s.dropDuplicates(["doc_id"]).groupBy("feed", "day").agg(
         F.count("*").alias("documents"), F.sum("n").alias("vulnerabilities"))
     run_to_completion(counts, lambda df, i: write_batch(df, sink, i), checkpoint, output_mode="update",
