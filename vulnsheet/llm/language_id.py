@@ -36,21 +36,22 @@ class LanguageModel(dict):
 
     def __init__(self, languages: list[str], words: dict[str, np.ndarray], gram_rows: list[dict[str, np.ndarray]], room: int = 200_000):
         super().__init__(zip(words, range(len(words)), strict=True))
-        self.languages, self.gram_rows, self.known = languages, gram_rows, len(words)
+        self.languages, self.known = languages, len(words)
         self.rows = np.zeros((len(words) + room, len(languages)), np.float32)
         if words:
             self.rows[:len(words)] = np.stack(list(words.values()))
+        # For n-grams of each size, longest first: their places in a table of rows.
+        self.grams = [(size, dict(zip(g, range(len(g)), strict=True)), np.stack(list(g.values()))) for size, g in enumerate(gram_rows, 1) if g][::-1]
         self.unseen: list[str] = []
 
     def __missing__(self, word: str) -> int:
         row = self.known + len(self.unseen)
-        for size in range(len(self.gram_rows), 0, -1):
-            found = [self.gram_rows[size - 1][g] for g in grams(word, size) if g in self.gram_rows[size - 1]]
+        self.rows[row] = 0
+        for size, places, rows in self.grams:
+            found = [place for g in grams(word, size) if (place := places.get(g)) is not None]
             if found:
-                self.rows[row] = np.mean(found, axis=0)
+                self.rows[row] = rows[found].sum(axis=0) / len(found)
                 break
-        else:
-            self.rows[row] = 0
         self[word] = row
         self.unseen.append(word)
         return row
