@@ -14,11 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def read_docs(spark, path: str) -> DataFrame:
-    """The landed-documents table (parquet)."""
-    return spark.read.parquet(path)
-
-
 def vulnerability_fields(*fields: str, source: str = "Vulnerability") -> Column:
     """The Vulnerability array restricted to ``fields``.
 

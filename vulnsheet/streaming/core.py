@@ -12,13 +12,16 @@ from vulnsheet.sources.fs import committed, is_dir, list_names
 
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+FILES_PER_BATCH = 1000
+
 
 def landing_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """A parquet landing table (a file or a folder of files) read as a stream, newest files last."""
+    """A parquet landing table (a file or a folder of files) read as a stream, newest files last.
+
+    A backlog is worked off in batches of ``files_per_batch`` files, 1000 unless given.
+    """
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch or FILES_PER_BATCH)
     if not is_dir(spark, path):
         # a single-file table: stream its folder, filtered to that file name
         folder, name = path.rstrip("/").rsplit("/", 1)
@@ -51,17 +54,17 @@ def committed_batches(spark: SparkSession, sink: str, before: int | None = None)
 def read_sink(spark: SparkSession, sink: str, schema, before: int | None = None) -> DataFrame:
     """Rows of the committed batches (those before ``before`` when given), with their batch_id.
 
-    The sink is read as one dataset partitioned by batch_id, so the plan does not grow with the
-    number of batches and ``before`` prunes partitions. Only committed files are visible: a
-    batch's files are moved into place when its write commits.
+    The sink is read as one dataset partitioned by batch_id, so ``before`` prunes partitions. A
+    batch starts only after the one before it is committed, so at most the newest folder is left
+    out as unfinished.
     """
     from pyspark.sql import types as T
     base = spark.createDataFrame([], schema).schema if isinstance(schema, str) else schema
     full = T.StructType(base.fields + [T.StructField("batch_id", T.IntegerType())])
-    if not committed_batches(spark, sink):
+    done = committed_batches(spark, sink, before)
+    if not done:
         return spark.createDataFrame([], full)
-    rows = spark.read.schema(full).option("basePath", sink).parquet(sink)
-    return rows if before is None else rows.where(F.col("batch_id") < before)
+    return spark.read.schema(full).option("basePath", sink).parquet(sink).where(F.col("batch_id") <= done[-1])
 
 
 def run_to_completion(stream: DataFrame, on_batch: Callable[[DataFrame, int], None], checkpoint: str,

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vulnsheet.functions.keys import feed_id
+from vulnsheet.operators.documents import vulnerability_fields
 from vulnsheet.plans.analytics import exploited_rows
-from vulnsheet.plans.report import REPORT_COLUMNS, product_report
+from vulnsheet.plans.report import REPORT_COLUMNS, VULN_FIELDS, product_report
 from vulnsheet.session import new_output_dir, tune
 from vulnsheet.sources.cvrf_json import documents_from_files, file_summary, quarantine_rows, validate_files
 from vulnsheet.sources.tables import table_path
@@ -137,8 +138,10 @@ def run_incremental_report(spark: SparkSession, source: str, out_dir: str, famil
     versions_sink = os.path.join(out_dir, "versions")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        # the batch feeds the version check, the report pieces and the final join: cache it once
-        df = batch.persist()
+        # the batch feeds the version check, the report pieces and the final join: cache it once,
+        # without the notes and other fields that no report has
+        df = batch.select("doc_id", "doc_key", "tracking_id", "current_release", "ProductTree",
+                          vulnerability_fields(*VULN_FIELDS).alias("Vulnerability")).persist()
         try:
             write_current(df, batch_id)
         finally:
@@ -155,7 +158,7 @@ def run_incremental_report(spark: SparkSession, source: str, out_dir: str, famil
         try:
             write_batch(newer, versions_sink, batch_id)
             chosen = df.join(newer.select("doc_id", "tracking_id"), ["doc_id", "tracking_id"], "left_semi")
-            rows = product_report(chosen.select(*[c for c in df.columns]), family)
+            rows = product_report(chosen, family)
             tracked = rows.join(newer.select("doc_id", "tracking_id"), "doc_id")
             write_batch(tracked.select("tracking_id", *REPORT_COLUMNS), sink, batch_id)
         finally:
