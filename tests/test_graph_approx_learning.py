@@ -126,5 +126,6 @@ def test_note_topics_cover_every_note_once(spark, sf001):
     rows = out.collect()
     assert len(rows) == notes.count()
     assert len({(r.doc_id, r.position, r.note_position) for r in rows}) == len(rows)
-    assert {r.topic for r in rows} <= set(range(6))
+    sizes = Counter(r.topic for r in rows)
+    assert set(sizes) <= set(range(6)) and len(sizes) >= 3 and max(sizes.values()) < 0.9 * len(rows)
     assert all(r.topic_terms for r in rows)

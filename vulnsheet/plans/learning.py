@@ -1,8 +1,8 @@
 """Models trained with Spark ML on the advisory tables: exploit prediction and note topics.
 
 Features are built with Spark SQL expressions and ``pyspark.ml`` feature transformers; training
-and scoring run distributed. Only model parameters (coefficients, cluster centres, vocabulary
-of bounded size) live on the driver.
+and scoring run distributed. Only model parameters of fixed size (trees, cluster centres) live on
+the driver.
 """
 
 from __future__ import annotations
@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.feature import CountVectorizer, HashingTF, IDF, RegexTokenizer, StopWordsRemover, VectorAssembler
+from pyspark.ml.feature import HashingTF, IDF, Normalizer, RegexTokenizer, StopWordsRemover, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vulnsheet.functions.keys import cve_id
@@ -89,7 +89,11 @@ NOTE_TITLES = ("Description", "FAQ")
 
 def note_topic_clusters(docs: DataFrame, topics: int = 8, seed: int = 11, top_terms: int = 6) -> DataFrame:
     """Cluster description and FAQ notes into topics (TF-IDF, k-means); each note gets its topic
-    and the topic's most weighted terms."""
+    and the topic's most weighted terms.
+
+    Terms are hashed to features, so none is left out and the model's size does not depend on the
+    vocabulary. Vectors have unit length: long notes don't pull a topic towards themselves.
+    """
     d = distinct_documents(docs, vulnerability_fields("CVE", "Notes").alias("V"))
     e = d.select("doc_id", F.posexplode("V").alias("position", "v"))
     n = e.select("doc_id", F.col("position").cast("int").alias("position"), F.col("v.CVE").alias("cve"),
@@ -101,19 +105,28 @@ def note_topic_clusters(docs: DataFrame, topics: int = 8, seed: int = 11, top_te
     pipeline = Pipeline(stages=[
         RegexTokenizer(inputCol="text", outputCol="words", pattern="[^\\p{L}\\p{N}]+", minTokenLength=3),
         StopWordsRemover(inputCol="words", outputCol="terms"),
-        CountVectorizer(inputCol="terms", outputCol="tf", vocabSize=1 << 14, minDF=2.0),
-        IDF(inputCol="tf", outputCol="features"),
+        HashingTF(inputCol="terms", outputCol="tf", numFeatures=1 << 16),
+        IDF(inputCol="tf", outputCol="weighted"),
+        Normalizer(inputCol="weighted", outputCol="features"),
         KMeans(featuresCol="features", predictionCol="topic", k=topics, seed=seed),
     ])
-    model = pipeline.fit(n)
-    clustered = model.transform(n)
-    vocabulary = model.stages[2].vocabulary
-    centers = model.stages[4].clusterCenters()
-    terms = []
-    for topic, center in enumerate(centers):
-        order = sorted(range(len(center)), key=lambda j: -center[j])[:top_terms]
-        terms.append((topic, [vocabulary[j] for j in order if center[j] > 0]))
-    spark: SparkSession = docs.sparkSession
-    topic_terms = spark.createDataFrame(terms, "topic int, topic_terms array<string>")
-    return clustered.select("doc_id", "position", "note_position", "cve", "note_title",
-                            F.col("topic").cast("int").alias("topic")).join(F.broadcast(topic_terms), "topic")
+    clustered = pipeline.fit(n).transform(n)
+    return clustered.join(F.broadcast(topic_terms(clustered, top_terms)), "topic", "left").select(
+        "topic", "doc_id", "position", "note_position", "cve", "note_title",
+        F.coalesce("topic_terms", F.array().cast("array<string>")).alias("topic_terms"))
+
+
+def topic_terms(clustered: DataFrame, top_terms: int) -> DataFrame:
+    """The terms that set each topic apart: its share of notes with the term, less the share of all
+    notes, is largest (ties by term). One row per topic."""
+    notes = clustered.groupBy("topic").agg(F.count("*").alias("notes"))
+    found = clustered.select("topic", F.explode(F.array_distinct("terms")).alias("term"))
+    found = found.groupBy("term", "topic").agg(F.count("*").alias("n"))
+    everywhere = found.groupBy("term").agg(F.sum("n").alias("n_all"))
+    notes = notes.withColumn("all_notes", F.sum("notes").over(Window.partitionBy(F.lit(0))))  # one row per topic
+    shares = found.join(everywhere, "term").join(F.broadcast(notes), "topic")
+    lift = F.col("n") / F.col("notes") - F.col("n_all") / F.col("all_notes")
+    order = Window.partitionBy("topic").orderBy(F.desc("lift"), "term")
+    best = shares.withColumn("lift", lift).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top_terms)
+    ranked = F.array_sort(F.collect_list(F.struct("rank", "term")))
+    return best.groupBy("topic").agg(F.transform(ranked, lambda x: x["term"]).alias("topic_terms"))
