@@ -2,33 +2,38 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import multiset
-from vulnsheet.plans import merge, report, runs, versions
-from vulnsheet.plans.ingest import ingest_files
-from vulnsheet.sources.csv import read_csv_text
+from vulnsheet.plans import ingest, merge, report, runs, versions
+from vulnsheet.sources.csv import read_csv_text, write_csv_files
 from vulnsheet.sources.tables import read_table
 
 
+def _merged(upsert, folder, batches):
+    """The stored table after merging batches in order."""
+    for batch in batches:
+        upsert(batch, folder)
+    return multiset(merge.read_versioned(batches[0].sparkSession, os.path.join(folder, "current")).collect())
+
+
 def test_latest_versions_merge_any_order_and_replay(spark, odd, tmp_path):
     docs = read_table(spark, odd, "advisory_docs")
-    once = versions.latest_document_versions(docs)
     early = docs.where(F.col("landed_at") < "2020-01-01")
     late = docs.where(~(F.col("landed_at") < "2020-01-01"))
-    a = merge.upsert_latest_versions(docs, str(tmp_path / "a"), batches=[late, early, late])
-    b = merge.upsert_latest_versions(docs, str(tmp_path / "b"), batches=[early, late])
-    assert multiset(a.collect()) == multiset(b.collect()) == multiset(once.collect())
+    a = _merged(merge.upsert_latest_versions, str(tmp_path / "a"), [late, early, late])
+    b = _merged(merge.upsert_latest_versions, str(tmp_path / "b"), [early, late])
+    assert a == b == multiset(versions.latest_document_versions(docs).collect())
 
 
 def test_product_dimension_merge_any_order(spark, odd, tmp_path):
     docs = read_table(spark, odd, "advisory_docs")
     first = docs.where(F.col("current_release") < "2020-06-01")
     second = docs.where(~(F.col("current_release") < "2020-06-01"))
-    a = merge.upsert_product_dimension(docs, str(tmp_path / "a"), batches=[first, second, first])
-    b = merge.upsert_product_dimension(docs, str(tmp_path / "b"), batches=[second, first])
-    c = versions.product_dimension(docs)
-    assert multiset(a.collect()) == multiset(b.collect()) == multiset(c.collect())
+    a = _merged(merge.upsert_product_dimension, str(tmp_path / "a"), [first, second, first])
+    b = _merged(merge.upsert_product_dimension, str(tmp_path / "b"), [second, first])
+    assert a == b == multiset(versions.product_dimension(docs).collect())
 
 
 def test_restartable_report_after_stop(spark, sf001, tmp_path):
@@ -47,16 +52,29 @@ def test_monthly_report_run_writes_each_run(spark, sf001, tmp_path):
     docs = read_table(spark, sf001, "advisory_docs")
     requests = read_table(spark, sf001, "run_requests")
     feeds = read_table(spark, sf001, "feeds")
-    root = str(tmp_path / "runs")
-    summary = runs.monthly_report_run(docs, requests, feeds, root).collect()
-    assert len(summary) == requests.count()
+    paths = {r.run_id: r.output_path for r in requests.collect()}
+    summary = runs.monthly_report_run(docs, requests, feeds, str(tmp_path)).collect()
+    assert sorted(r.run_id for r in summary) == sorted(paths)
     for row in summary:
-        folder = os.path.join(root, f"run_id={row.run_id}")
-        if row.report_rows:
-            back = read_csv_text(spark, folder, report.REPORT_COLUMNS)
-            assert back.count() == row.report_rows
-        bad_mode = row.mode not in ("scoped", "compat")
-        assert (row.report_rows is None) == bad_mode
+        folder = tmp_path / paths[row.run_id]
+        assert (row.report_rows is not None) == (row.mode in ("scoped", "compat")) == folder.exists()
+        if row.report_rows is not None:
+            assert (folder / "report.csv").read_text().splitlines()[0] == ",".join(report.REPORT_COLUMNS)
+            assert read_csv_text(spark, str(folder), report.REPORT_COLUMNS).count() == row.report_rows
+    assert any(r.report_rows for r in summary) and any(r.report_rows == 0 for r in summary)
+    # the same runs once their documents are gone: the header stays, stale rows go
+    full = next(r.run_id for r in summary if r.report_rows)
+    runs.monthly_report_run(docs.limit(0), requests, feeds, str(tmp_path)).collect()
+    assert (tmp_path / paths[full] / "report.csv").read_text() == ",".join(report.REPORT_COLUMNS) + "\n"
+
+
+def test_report_files_stay_below_the_root(spark, tmp_path):
+    rows = spark.createDataFrame([(1, "b", None), (1, "a,\n", ["x"]), (2, "", [])], "k long, t string, l array<string>")
+    folders = spark.createDataFrame([(1, "../../up"), (2, "/top//x/"), (3, "empty")], "k long, folder string")
+    counts = write_csv_files(rows, folders, "k", str(tmp_path / "root"))
+    assert {tuple(r) for r in counts.collect()} == {(1, 2), (2, 1), (3, 0)}
+    found = {str(f.relative_to(tmp_path)): f.read_text() for f in tmp_path.rglob("report.csv")}
+    assert found == {"root/up/report.csv": 't,l\n"a,\n","[""x""]"\nb,\n', "root/top/x/report.csv": 't,l\n"",[]\n', "root/empty/report.csv": "t,l\n"}
 
 
 def test_monthly_run_matches_single_report(spark, sf001):
@@ -73,10 +91,31 @@ def test_monthly_run_matches_single_report(spark, sf001):
     assert row.report_rows == report.product_report(chosen, family=row.family).count()
 
 
-def test_ingest_restart_skips_done_files(spark, sf001, tmp_path):
+@pytest.mark.parametrize("writes", [1, 2, 3])
+def test_ingest_restarts_after_a_stop_with_new_files(spark, sf001, tmp_path, monkeypatch, writes):
+    """Stop once the plan, the documents or the quarantine of a batch is written; then a file comes."""
     files = read_table(spark, sf001, "cvrf_files")
-    out = str(tmp_path / "i")
-    first = ingest_files(files.where(F.col("file_id") < files.agg(F.max("file_id")).first()[0]), out)
-    second = ingest_files(files, out)
-    assert second.count() == files.count() and second.select("file_id").distinct().count() == files.count()
-    assert first.count() == files.count() - 1
+    before = files.where(F.col("file_id") < files.agg(F.max("file_id")).first()[0])
+    out, done, write = str(tmp_path), [], ingest.write_batch
+
+    def stopping(*args, **options):
+        if len(done) == writes:
+            raise InterruptedError
+        write(*args, **options)
+        done.append(args)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(ingest, "write_batch", stopping)
+        ingest.ingest_files(before, out)
+    after = ingest.ingest_files(files, out)
+    again = ingest.ingest_files(files, out)
+    assert after.columns == again.columns == ["file_id", "feed", "doc_key", "valid", "reason", "tracking_id", "vulnerabilities"]
+    assert multiset(after.collect()) == multiset(again.collect())
+    landed = [r.file_id for r in spark.read.parquet(f"{out}/documents").select("file_id").collect()]
+    bad = [r.file_id for r in spark.read.parquet(f"{out}/quarantine").collect()]
+    everything = sorted(r.file_id for r in files.collect())
+    assert sorted(landed + bad) == sorted(r.file_id for r in after.collect()) == everything
+
+
+def test_ingest_of_no_files(spark, sf001, tmp_path):
+    assert ingest.ingest_files(read_table(spark, sf001, "cvrf_files").limit(0), str(tmp_path)).count() == 0

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from vulnsheet.plans import analytics, quality, report, runs, supersedence, tables, versions
 from vulnsheet.session import new_output_dir, tune
 from vulnsheet.sources import cvrf_json
+from vulnsheet.sources.csv import write_csv
 from vulnsheet.sources.tables import read_table
 
 
@@ -29,6 +30,12 @@ def _files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "cvrf_files")
 
 
+def _stored(rows: DataFrame, path: str) -> DataFrame:
+    """``rows`` written once and read back, for jobs that use their result more than once."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
 # --- advisory tables --------------------------------------------------------------------------
 
 def vulnerabilities(spark, data_dir):
@@ -155,9 +162,9 @@ def sampled_report(spark, data_dir):
 
 def family_reports(spark, data_dir):
     """The report of every family at once, also written as CSV folders per family."""
-    rows = report.family_reports(_docs(spark, data_dir))
-    from vulnsheet.sources.csv import write_csv
-    write_csv(rows, new_output_dir(spark, "family_reports"), partition_by=["family"])
+    out = new_output_dir(spark, "family_reports")
+    rows = _stored(report.family_reports(_docs(spark, data_dir)), os.path.join(out, "table"))
+    write_csv(rows, os.path.join(out, "csv"), partition_by=["family"])
     return rows
 
 
@@ -328,9 +335,9 @@ def supersedence_chains(spark, data_dir):
 
 def document_validation(spark, data_dir):
     """Irregularity counts per document; invalid ones go to a quarantine table."""
-    result = quality.document_validation(_docs(spark, data_dir))
-    result.where(~F.col("valid")).write.mode("overwrite").parquet(
-        os.path.join(new_output_dir(spark, "document_validation"), "quarantine"))
+    out = new_output_dir(spark, "document_validation")
+    result = _stored(quality.document_validation(_docs(spark, data_dir)), os.path.join(out, "checks"))
+    result.where(~F.col("valid")).write.parquet(os.path.join(out, "quarantine"))
     return result
 
 

@@ -4,52 +4,59 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vulnsheet.plans.report import product_report
 from vulnsheet.sources.cvrf_json import documents_from_files, file_summary, quarantine_rows, validate_files
-from vulnsheet.sources.fs import exists
+from vulnsheet.streaming.core import batch_path, committed_batches, write_batch
 
 
-def _seen_ids(spark, *folders: str) -> DataFrame | None:
-    seen = None
-    for folder in folders:
-        if exists(spark, folder):
-            ids = spark.read.parquet(folder).select("file_id")
-            seen = ids if seen is None else seen.unionByName(ids)
-    return seen
+def _last_batch(spark: SparkSession, folder: str) -> int:
+    """Number of the newest batch whose write to ``folder`` finished; 0 for none."""
+    return max(committed_batches(spark, folder), default=0)
+
+
+def _batches(spark: SparkSession, folder: str, last: int) -> DataFrame:
+    return spark.read.parquet(folder).where(F.col("batch_id") <= last).drop("batch_id")
+
+
+def _land(files: DataFrame, out_dir: str, batch: int) -> None:
+    """Write a batch's documents, quarantine rows and, last, its status rows."""
+    checked = validate_files(files).persist()
+    try:
+        landed = documents_from_files(checked).withColumnRenamed("doc_id", "file_id")
+        write_batch(landed, os.path.join(out_dir, "documents"), batch, partition_by=["doc_key"])
+        write_batch(quarantine_rows(checked), os.path.join(out_dir, "quarantine"), batch)
+        write_batch(file_summary(checked), os.path.join(out_dir, "status"), batch)
+    finally:
+        checked.unpersist()
 
 
 def ingest_files(files: DataFrame, out_dir: str) -> DataFrame:
     """Land valid documents under ``<out>/documents`` (partitioned by doc_key) and bad files under
     ``<out>/quarantine``; files already recorded by an earlier run are skipped.
 
-    Each run writes into folders named by its batch of files (smallest file id and count), with
-    overwrite. A run that stopped before recording its files is redone into the same folders,
-    replacing the partial output, so every file lands exactly once. The status table is
-    written last and is the record of what is done. Returns the per-file summary (id, feed,
+    The file ids of a batch are written to ``<out>/planned`` before anything else, and its status
+    rows after everything else. A run that finds a planned batch without status redoes exactly
+    that batch, replacing its partial output, before it plans one for the files that came since.
+    So every file lands once, wherever a run stopped. Returns the per-file summary (id, feed,
     doc_key, validity, reason, tracking id, vulnerabilities) over this and earlier runs.
     """
     spark = files.sparkSession
-    docs_dir = os.path.join(out_dir, "documents")
-    quarantine_dir = os.path.join(out_dir, "quarantine")
-    status_dir = os.path.join(out_dir, "status")
-    seen = _seen_ids(spark, status_dir)
-    todo = files if seen is None else files.join(seen, "file_id", "left_anti")
-    stats = todo.agg(F.min("file_id").alias("first"), F.count("*").alias("n")).first()
-    if stats["n"] == 0:
-        return spark.read.parquet(status_dir)
-    batch = f"batch={stats['first']}-{stats['n']}"
-    checked = validate_files(todo).persist()
-    try:
-        landed = documents_from_files(checked).withColumnRenamed("doc_id", "file_id")
-        landed.write.mode("overwrite").partitionBy("doc_key").parquet(os.path.join(docs_dir, batch))
-        quarantine_rows(checked).write.mode("overwrite").parquet(os.path.join(quarantine_dir, batch))
-        file_summary(checked).write.mode("overwrite").parquet(os.path.join(status_dir, batch))
-    finally:
-        checked.unpersist()
-    return spark.read.parquet(status_dir).drop("batch")
+    planned_dir, status_dir = os.path.join(out_dir, "planned"), os.path.join(out_dir, "status")
+    planned, done = _last_batch(spark, planned_dir), _last_batch(spark, status_dir)
+    if planned > done:
+        unfinished = spark.read.parquet(batch_path(planned_dir, planned))
+        _land(files.join(unfinished, "file_id", "left_semi"), out_dir, planned)
+    new = files.select("file_id")
+    if planned:
+        new = new.join(_batches(spark, planned_dir, planned), "file_id", "left_anti")
+    if not planned or not new.isEmpty():
+        planned += 1
+        write_batch(new, planned_dir, planned)
+        _land(files.join(spark.read.parquet(batch_path(planned_dir, planned)), "file_id", "left_semi"), out_dir, planned)
+    return _batches(spark, status_dir, planned)
 
 
 def report_from_files(files: DataFrame, out_dir: str, family: str = "Windows") -> DataFrame:

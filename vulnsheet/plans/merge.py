@@ -32,22 +32,21 @@ def read_versioned(spark: SparkSession, table_dir: str) -> DataFrame | None:
     return None if v is None else spark.read.parquet(os.path.join(table_dir, f"v={v}"))
 
 
-def merge_distinct(table_dir: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Union ``rows`` into the table, one row per ``keys`` (rows sharing a key must be copies).
-
-    The new version is checkpointed as a written table, which cuts the lineage of repeated
-    merges.
-    """
+def write_version(table_dir: str, rows: DataFrame) -> DataFrame:
+    """Write ``rows`` as the table's next version and return it read back, which cuts lineage."""
     spark = rows.sparkSession
-    current = read_versioned(spark, table_dir)
-    merged = rows if current is None else current.unionByName(rows)
-    merged = merged.dropDuplicates(list(keys))
-    version = (latest_version(spark, table_dir) or 0) + 1
-    path = os.path.join(table_dir, f"v={version}")
-    merged.write.mode("overwrite").parquet(path)
+    path = os.path.join(table_dir, f"v={(latest_version(spark, table_dir) or 0) + 1}")
+    rows.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
+def merge_distinct(table_dir: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Union ``rows`` into the table, one row per ``keys`` (rows sharing a key must be copies)."""
+    current = read_versioned(rows.sparkSession, table_dir)
+    merged = rows if current is None else current.unionByName(rows)
+    return write_version(table_dir, merged.dropDuplicates(list(keys)))
+
+
 def version_rows(docs: DataFrame) -> DataFrame:
     """Merge state for document versions: one row per (tracking_id, doc_id)."""
     g = docs.groupBy("tracking_id", "doc_id").agg(
@@ -70,30 +69,24 @@ def current_versions(state: DataFrame) -> DataFrame:
 
 def merge_versions_state(table_dir: str, docs: DataFrame) -> DataFrame:
     """Merge landed rows into the version state, combining landing times of a version's copies."""
-    spark = docs.sparkSession
-    current = read_versioned(spark, table_dir)
+    current = read_versioned(docs.sparkSession, table_dir)
     new = version_rows(docs)
     merged = new if current is None else current.unionByName(new)
     merged = merged.groupBy("tracking_id", "doc_id").agg(
         F.first("feed").alias("feed"), F.first("doc_key").alias("doc_key"), F.first("revision").alias("revision"),
         F.first("current_release").alias("current_release"), F.min("first_landed").alias("first_landed"),
         F.max("last_landed").alias("last_landed"))
-    version = (latest_version(spark, table_dir) or 0) + 1
-    path = os.path.join(table_dir, f"v={version}")
-    merged.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return write_version(table_dir, merged)
 
 
-def upsert_latest_versions(docs: DataFrame, table_dir: str, batches: Sequence[DataFrame] | None = None) -> DataFrame:
-    """Merge document versions into the tracking_id-keyed table of current versions.
+def upsert_latest_versions(docs: DataFrame, table_dir: str) -> DataFrame:
+    """Merge landed documents into the table of current versions, keyed by tracking_id.
 
-    The whole landed table is merged, then merged again as a replay: the second merge changes
-    nothing. ``batches`` merges the given frames in order instead.
+    The keyed table is stored in ``<dir>/current`` and returned, the versions it comes from in
+    ``<dir>/state``. Rows merged before change nothing, and the order of merges doesn't matter.
     """
-    state_dir = os.path.join(table_dir, "state")
-    for batch in (batches if batches is not None else [docs, docs]):
-        state = merge_versions_state(state_dir, batch)
-    return current_versions(state)
+    state = merge_versions_state(os.path.join(table_dir, "state"), docs)
+    return write_version(os.path.join(table_dir, "current"), current_versions(state))
 
 
 def product_state_rows(docs: DataFrame) -> DataFrame:
@@ -121,10 +114,11 @@ def product_dimension_view(state: DataFrame) -> DataFrame:
                     "first_seen", "last_seen", "documents")
 
 
-def upsert_product_dimension(docs: DataFrame, table_dir: str, batches: Sequence[DataFrame] | None = None
-                             ) -> DataFrame:
-    """Merge documents into the (feed, product_id)-keyed product dimension (then replay them)."""
-    state_dir = os.path.join(table_dir, "state")
-    for batch in (batches if batches is not None else [docs, docs]):
-        state = merge_distinct(state_dir, product_state_rows(batch), ["feed", "product_id", "doc_id"])
-    return product_dimension_view(state)
+def upsert_product_dimension(docs: DataFrame, table_dir: str) -> DataFrame:
+    """Merge documents into the product dimension, keyed by feed and product_id.
+
+    The keyed table is stored in ``<dir>/current`` and returned, the definitions it comes from in
+    ``<dir>/state``. Rows merged before change nothing, and the order of merges doesn't matter.
+    """
+    state = merge_distinct(os.path.join(table_dir, "state"), product_state_rows(docs), ["feed", "product_id", "doc_id"])
+    return write_version(os.path.join(table_dir, "current"), product_dimension_view(state))
