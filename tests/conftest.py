@@ -32,3 +32,8 @@ def sf0001():
 @pytest.fixture(scope="session")
 def odd():
     return os.path.join(data_root(), "odd")
+
+
+@pytest.fixture(scope="session")
+def sf01():
+    return os.path.join(data_root(), "sf0.1")

@@ -105,17 +105,11 @@ def _auc(pairs):
     return wins / (len(pos) * len(neg))
 
 
-def test_classifier_held_out_auc(spark, sf001):
-    docs = read_table(spark, sf001, "advisory_docs")
-    out = learning.exploited_classifier(docs).collect()
-    assert all(0.0 <= r.probability <= 1.0 for r in out)
-    assert all(r.doc_id % 5 == 0 for r in out)
-    pairs = [(r.probability, r.label) for r in out]
-    positives = sum(1 for _, y in pairs if y)
-    if positives >= 30:
-        assert _auc(pairs) >= 0.75
-    else:
-        assert positives > 0 and _auc(pairs) >= 0.5
+def test_classifier_held_out_auc(spark, sf01):
+    out = learning.exploited_classifier(read_table(spark, sf01, "advisory_docs")).collect()
+    assert all(0.0 <= r.probability <= 1.0 and r.doc_id % 5 == 0 for r in out)
+    assert sum(r.label for r in out) >= 30
+    assert _auc([(r.probability, r.label) for r in out]) >= 0.75
 
 
 def test_note_topics_cover_every_note_once(spark, sf001):

@@ -6,8 +6,6 @@ Each function takes the landed-documents DataFrame and returns a lazy plan. Land
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -154,14 +152,6 @@ def product_catalog_all(docs: DataFrame) -> DataFrame:
                     F.col("p.Value").alias("product_name"))
 
 
-def all_product_items(docs: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
-    """(doc_id, extra columns, family, ProductID, Value) for every product item of every family."""
-    d = distinct_documents(docs, *columns, family_items().alias("F"))
-    f = d.select("doc_id", *columns, F.explode("F").alias("f"))
-    return f.select("doc_id", *columns, F.col("f.Name").alias("family"), F.explode("f.Items").alias("p")).select(
-        "doc_id", *columns, "family", F.col("p.ProductID").alias("ProductID"), F.col("p.Value").alias("Value"))
-
-
 # Revision dates arrive in three text forms; each is matched exactly and brought to the first.
 REVISION_DATE_FORMS = (
     (r"^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2})$", "$1"),
