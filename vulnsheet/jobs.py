@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vulnsheet.plans import analytics, quality, report, runs, supersedence, tables, versions
+from vulnsheet.plans import analytics, load, quality, report, runs, supersedence, tables, versions
 from vulnsheet.session import new_output_dir, tune
 from vulnsheet.sources import cvrf_json
 from vulnsheet.sources.csv import write_csv
@@ -113,6 +113,11 @@ def revision_dates(spark, data_dir):
     return tables.revision_dates(_docs(spark, data_dir))
 
 
+def advisory_tables_load(spark, data_dir):
+    """All flat advisory tables, stored by release month, with their row counts."""
+    return load.load_tables(_docs(spark, data_dir), new_output_dir(spark, "advisory_tables"))
+
+
 def select_release(spark, data_dir, keys=("2023-Jul",)):
     chosen = tables.select_release(_docs(spark, data_dir), keys)
     return chosen.select("doc_id", "feed", "tracking_id", "doc_key", "revision", "current_release")
@@ -140,6 +145,11 @@ def product_report_with_notes(spark, data_dir):
     return report.product_report(_docs(spark, data_dir), include_notes=True)
 
 
+def report_mode_diff(spark, data_dir):
+    """What the Windows report gains, loses or multiplies in scoped matching against compat."""
+    return report.report_mode_diff(_docs(spark, data_dir))
+
+
 def denormalize(spark, data_dir):
     """The wide table of every product before names are attached (scoped matching)."""
     return report.denormalize(_docs(spark, data_dir))
@@ -187,6 +197,12 @@ def release_keys(spark, data_dir):
     return runs.release_keys(read_table(spark, data_dir, "run_requests"))
 
 
+def missing_documents(spark, data_dir):
+    """Monthly documents that run requests need but no feed has delivered, with their addresses."""
+    docs = _docs(spark, data_dir)
+    return runs.missing_documents(read_table(spark, data_dir, "run_requests"), read_table(spark, data_dir, "feeds"), docs)
+
+
 def monthly_report_run(spark, data_dir):
     """Every run request's report, written as CSV, with its row count."""
     docs = _docs(spark, data_dir)
@@ -395,3 +411,9 @@ def note_topic_clusters(spark, data_dir):
     """Description and FAQ notes grouped into topics."""
     from vulnsheet.plans import learning
     return learning.note_topic_clusters(_docs(spark, data_dir))
+
+
+def cvss_v30_recompute(spark, data_dir):
+    """CVSS v3.0 scores of archived vectors, recomputed and compared with the published ones."""
+    tune(spark)
+    return analytics.cvss_v30_recompute(read_table(spark, data_dir, "archived_scores"))

@@ -355,12 +355,29 @@ def cvss_recompute(docs: DataFrame) -> DataFrame:
     """CVSS v3.1 base and temporal scores recomputed from each vector, flagged where stated ones differ."""
     from vulnsheet.functions.cvss import with_scores
     sets = _score_sets(docs).where(F.col("vector").startswith("CVSS:3.1/"))
-    g = sets.groupBy("vector", "base_score", "temporal_score").agg(F.count("*").alias("score_sets"))
-    out = with_scores(g)
-    return out.select("vector", "base_score", "temporal_score", "base_calc", "temporal_calc",
-                      F.coalesce(F.col("base_score") == F.col("base_calc"), F.lit(False)).alias("base_ok"),
-                      F.coalesce(F.col("temporal_score") == F.col("temporal_calc"), F.lit(False)).alias("temporal_ok"),
-                      "score_sets")
+    return _flag_scores(with_scores(_counted_scores(sets)))
+
+
+def cvss_v30_recompute(scores: DataFrame) -> DataFrame:
+    """CVSS v3.0 scores recomputed for archived vectors, flagged where published ones differ.
+
+    Malformed vectors (unknown or repeated metrics, or a base metric missing) get null scores.
+    """
+    from vulnsheet.functions.cvss import is_well_formed, roundup_exact, with_scores
+    out = with_scores(_counted_scores(scores.where(F.col("vector").startswith("CVSS:3.0/"))), round_up=roundup_exact)
+    valid = is_well_formed(F.col("vector"))
+    return _flag_scores(out.withColumns({c: F.when(valid, F.col(c)) for c in ("base_calc", "temporal_calc")}))
+
+
+def _counted_scores(sets: DataFrame) -> DataFrame:
+    return sets.groupBy("vector", "base_score", "temporal_score").agg(F.count("*").alias("score_sets"))
+
+
+def _flag_scores(scored: DataFrame) -> DataFrame:
+    return scored.select("vector", "base_score", "temporal_score", "base_calc", "temporal_calc",
+                         F.coalesce(F.col("base_score") == F.col("base_calc"), F.lit(False)).alias("base_ok"),
+                         F.coalesce(F.col("temporal_score") == F.col("temporal_calc"), F.lit(False)).alias("temporal_ok"),
+                         "score_sets")
 
 
 def affected_files_index(docs: DataFrame) -> DataFrame:

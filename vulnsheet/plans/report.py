@@ -328,3 +328,24 @@ def sampled_report(docs: DataFrame, fraction: float = 0.01, seed: int = 17, fami
     numbered = numbered.withColumn("copy", F.row_number().over(Window.partitionBy("content").orderBy("content")))
     draw = F.pmod(F.xxhash64(F.lit(seed), "content", "copy"), F.lit(1_000_000_007))
     return numbered.where(draw < fraction * 1_000_000_007).select("row.*")
+
+
+def report_mode_diff(docs: DataFrame, family: str = "Windows") -> DataFrame:
+    """How the scoped report differs from the compat one, by document, CVE and scored products.
+
+    ``change`` is 'gained' for what only the scoped report has, 'lost' for what only the compat
+    report has, 'resized' where their numbers of rows differ, else 'same'.
+    """
+    pair = [F.col("doc_id"), F.col("CVE").alias("cve"), F.col("CVSSScoreSets_ProductID").alias("product_id")]
+
+    def counted(mode: str, scoped: Column, compat: Column) -> DataFrame:
+        counts = product_report(docs, family, mode=mode).groupBy(*pair).agg(F.count("*").alias("n"))
+        return counts.select("doc_id", "cve", "product_id", scoped.alias("scoped_rows"), compat.alias("compat_rows"))
+
+    none = F.lit(0).cast("long")
+    both = counted(SCOPED, F.col("n"), none).unionByName(counted(COMPAT, none, F.col("n")))
+    totals = both.groupBy("doc_id", "cve", "product_id").agg(
+        F.sum("scoped_rows").alias("scoped_rows"), F.sum("compat_rows").alias("compat_rows"))
+    change = F.when(F.col("compat_rows") == 0, "gained").when(F.col("scoped_rows") == 0, "lost").when(
+        F.col("scoped_rows") == F.col("compat_rows"), "same").otherwise("resized")
+    return totals.withColumn("change", change)

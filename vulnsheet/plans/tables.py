@@ -142,13 +142,16 @@ def product_tree(docs: DataFrame, family: str = "Windows") -> DataFrame:
     return prefix_columns(flat, "ProductTree_")
 
 
-def product_catalog_all(docs: DataFrame) -> DataFrame:
-    """Every product of every family and branch of each document's product tree."""
-    d = distinct_documents(docs, F.col("ProductTree.Branch").alias("Branch"))
-    b = d.select("doc_id", F.explode("Branch").alias("b"))
-    f = b.select("doc_id", F.col("b.Name").alias("branch"), F.explode("b.Items").alias("f"))
-    p = f.select("doc_id", "branch", F.col("f.Name").alias("family"), F.explode("f.Items").alias("p"))
-    return p.select("doc_id", "branch", "family", F.col("p.ProductID").alias("product_id"),
+def product_catalog_all(docs: DataFrame, keys: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """Every product of every family and branch of each document's product tree.
+
+    ``keys`` are the document columns to keep, ``doc_id`` first.
+    """
+    d = distinct_documents(docs, *keys[1:], F.col("ProductTree.Branch").alias("Branch"))
+    b = d.select(*keys, F.explode("Branch").alias("b"))
+    f = b.select(*keys, F.col("b.Name").alias("branch"), F.explode("b.Items").alias("f"))
+    p = f.select(*keys, "branch", F.col("f.Name").alias("family"), F.explode("f.Items").alias("p"))
+    return p.select(*keys, "branch", "family", F.col("p.ProductID").alias("product_id"),
                     F.col("p.Value").alias("product_name"))
 
 
