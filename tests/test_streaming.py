@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.compare import multiset
@@ -53,6 +54,23 @@ def test_exploited_alerts_restart(spark, landed, tmp_path):
     assert ok.count() == 0
 
 
+def test_alerts_name_the_first_landing_of_all_batches(spark, landed, tmp_path):
+    source, out = str(tmp_path / "docs"), str(tmp_path / "o")
+    docs = spark.read.parquet(landed)
+    middle, last = docs.select(F.percentile(F.unix_seconds(F.col("landed_at").cast("timestamp")), F.array(F.lit(0.5), F.lit(0.9)))).first()[0]
+    at = F.unix_seconds(F.col("landed_at").cast("timestamp"))
+    for part in (docs.where(at > last), docs.where((at > middle) & (at <= last)), docs.where(at <= middle)):
+        part.coalesce(1).write.mode("append").parquet(source)
+    first = Window.partitionBy("cve").orderBy("landed_at", "doc_id")
+    rows = analytics.exploited_rows(docs, ("doc_id", "feed", "landed_at")).withColumn("n", F.row_number().over(first))
+    expected = multiset(rows.where("n = 1").select("cve", "doc_id", "feed", "landed_at").collect())
+    sj.run_exploited_alerts(spark, source, out, files_per_batch=1, max_batches=1)
+    # a document that lands after the alerts, with an earlier time, changes none: not when the stopped batch runs again either
+    earlier = docs.withColumns({"landed_at": F.col("landed_at") - F.expr("interval 9 years"), "doc_id": F.col("doc_id") + 10**9})
+    earlier.coalesce(1).write.mode("append").parquet(source)
+    assert multiset(sj.run_exploited_alerts(spark, source, out, files_per_batch=1).collect()) == expected
+
+
 def test_incremental_report_restart(spark, landed, tmp_path):
     out = _run_twice(sj.run_incremental_report, spark, landed, str(tmp_path / "o"))
     docs = spark.read.parquet(landed)

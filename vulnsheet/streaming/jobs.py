@@ -14,8 +14,9 @@ from vulnsheet.plans.analytics import exploited_rows
 from vulnsheet.plans.report import REPORT_COLUMNS, VULN_FIELDS, product_report
 from vulnsheet.session import new_output_dir, tune
 from vulnsheet.sources.cvrf_json import documents_from_files, file_summary, quarantine_rows, validate_files
+from vulnsheet.sources.fs import committed
 from vulnsheet.sources.tables import table_path
-from vulnsheet.streaming.core import landing_stream, read_sink, run_to_completion, write_batch
+from vulnsheet.streaming.core import batch_path, landing_stream, read_sink, run_to_completion, write_batch
 
 
 def _dirs(out_dir: str) -> tuple[str, str]:
@@ -57,19 +58,28 @@ ALERT_SCHEMA = "cve string, doc_id bigint, feed string, landed_at timestamp_ntz"
 
 def run_exploited_alerts(spark: SparkSession, source: str, out_dir: str, files_per_batch: int | None = None,
                          max_batches: int | None = None) -> DataFrame:
-    """One alert per CVE, raised by the first batch that reports it exploited.
+    """One alert per CVE, naming its earliest exploited landing (then smallest doc_id).
 
-    Within a batch the earliest landing (then smallest doc_id) wins; CVEs alerted by earlier
-    committed batches are skipped, so a replayed batch never alerts twice.
+    A batch that reports a CVE without an alert sends the alerts of all documents present in the
+    source by then, so the result does not depend on how a backlog is cut into batches, and a
+    backlog is searched once. A sent alert is final: CVEs alerted by earlier batches are skipped,
+    and a replayed batch keeps the alerts that it wrote.
     """
     sink, checkpoint = _dirs(out_dir)
 
     def on_batch(df: DataFrame, batch_id: int) -> None:
-        ex = exploited_rows(df, doc_columns=("doc_id", "feed", "landed_at"))
+        if committed(spark, batch_path(sink, batch_id)):
+            return
+        earlier = read_sink(spark, sink, ALERT_SCHEMA, before=batch_id).select("cve")
+        new = exploited_rows(df, doc_columns=("doc_id",)).join(earlier, "cve", "left_anti")
+        if new.isEmpty():
+            write_batch(spark.createDataFrame([], ALERT_SCHEMA), sink, batch_id)
+            return
+        present = spark.read.schema(df.schema).parquet(source)
+        ex = exploited_rows(present, doc_columns=("doc_id", "feed", "landed_at"))
         first = ex.groupBy("cve").agg(F.min(F.struct("landed_at", "doc_id", "feed")).alias("f")).select(
             "cve", F.col("f.doc_id").alias("doc_id"), F.col("f.feed").alias("feed"),
             F.col("f.landed_at").alias("landed_at"))
-        earlier = read_sink(spark, sink, ALERT_SCHEMA, before=batch_id).select("cve")
         write_batch(first.join(earlier, "cve", "left_anti"), sink, batch_id)
 
     run_to_completion(landing_stream(spark, source, files_per_batch), on_batch, checkpoint, max_batches=max_batches)
