@@ -10,7 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from vulnsheet.llm import decontamination, exact_dedup, jaccard_join, language_model, mixing, substring_dedup
-from vulnsheet.llm.licence_scan import licence_scan
+from vulnsheet.llm.licence_scan import LicenceAutomaton, licence_scan
+from vulnsheet.llm.licences import PHRASES, TEMPLATES
 
 SCHEMA = "doc_id long, text string, source string, part string, size int, digest string"
 WORDS = [f"w{i}" for i in range(300)] + ["Ünï", "naïve", "漢字"]
@@ -180,6 +181,34 @@ def test_licence_wording(spark):
     assert got[8].labels == ["mit"] and 0.9 < got[8].score < 1
 
 
+def test_sibling_licences_are_told_apart():
+    # Invented files with real licence notices.
+    gnu = ("This {} is free software; you can redistribute it and/or modify\n * it under the terms of the GNU {} as published by\n * the Free Software "
+           "Foundation; either version {} of the License, or\n * (at your option) any later version.")
+    only = "it under the terms of the GNU General Public License version 2 as\n# published by the Free Software Foundation."
+    cc = "This work is licensed under a Creative Commons {} 4.0 International License."
+    bsd = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:\n"
+           "1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.\n"
+           "2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the "
+           "documentation and/or other materials provided with the distribution.\n")
+    third = "3. Neither the name of Example Inc. nor the names of its contributors may be used to endorse or promote products derived from this software."
+    disclaimer = "\nTHIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS \"AS IS\""
+    cases = [
+        (gnu.format("program", "General Public License", "2"), ["gpl-2"]), (gnu.format("program", "General Public License", "3"), ["gpl-3"]),
+        (gnu.format("library", "Lesser General Public License", "2.1"), ["lgpl-2.1"]), (gnu.format("library", "Lesser General Public License", "3"), ["lgpl-3"]),
+        (gnu.format("program", "Affero General Public License", "3"), ["agpl-3"]), (gnu.format("program", "General Public License", "1"), ["gpl"]),
+        ("This program is free software; you can redistribute it and/or modify " + only, ["gpl-2"]),
+        (cc.format("Attribution"), ["cc-by"]), (cc.format("Attribution-ShareAlike"), ["cc-by-sa"]), (cc.format("Attribution-NonCommercial"), ["cc-by-nc"]),
+        ("Licensed under CC BY-SA 4.0", ["cc-by-sa"]), ("Licensed under CC BY-NC-SA 4.0", ["cc-by-nc-sa"]),
+        (bsd + disclaimer, ["bsd-2"]), (bsd, ["bsd-2"]), (bsd + third + disclaimer, ["bsd-3"]), (bsd.split(":")[0], ["bsd"]),
+        (bsd + disclaimer + " ... " * 9 + "x " * 9 + gnu.format("program", "General Public License", "2"), ["bsd-2", "gpl-2"]),
+        ("Licensed under the Apache License, Version 1.1", []),
+    ]
+    automaton = LicenceAutomaton(TEMPLATES, PHRASES)
+    for text, labels in cases:
+        assert automaton.scan(text.encode())["labels"] == labels, text
+
+
 def test_mixture_meets_its_targets(docs, rows):
     plan = mixing.plan_mixture(docs, block_docs=4, shard_words=500).collect()
     assert len(plan) == len(rows)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,33 +21,61 @@ FOUND_ARROW = pa.struct([
 ])
 
 
+class Template:
+    """Words of a notice, where each of them stands, and the runs of words that must be unbroken.
+
+    These runs are written in double brackets: ``"under the [[GNU General Public License]]"``.
+    """
+
+    def __init__(self, label: str, text: str):
+        self.label = label
+        self.words: list[bytes] = []
+        self.keys: list[tuple[int, int]] = []
+        for number, part in enumerate(re.split(r"\[\[(.*?)\]\]", text, flags=re.DOTALL)):
+            first = len(self.words)
+            self.words += folded_words(part.encode())
+            if number % 2 and len(self.words) > first:
+                self.keys.append((first, len(self.words) - 1))
+        self.places: dict[bytes, list[int]] = {}
+        for place, word in enumerate(self.words):
+            self.places.setdefault(word, []).append(place)
+
+    def matches(self, words: list[bytes], first: int, last: int) -> Iterator[tuple[int, int, list[int]]]:
+        """Longest runs that the words from ``first`` to ``last`` of a text share with the template:
+        end in the text, length, and ends in the template."""
+        before: dict[int, int] = {}
+        longest = 0
+        for at in range(first, last + 2):
+            places = self.places.get(words[at], ()) if at <= last else ()
+            here = {p: before.get(p - 1, 0) + 1 for p in places}
+            length = max(here.values(), default=0)
+            if longest and length <= longest:
+                yield at - 1, longest, [p for p, n in before.items() if n == longest]
+            before, longest = here, length
+
+
 class LicenceAutomaton:
     """Generalised suffix automaton of the words of all templates and phrases.
 
     A state stands for the runs of template words that end at the same places. Streaming a text
     through it gives, at every word, the longest run ending there that some template contains (the
-    matching statistics). Long matches that follow each other in a template, with small gaps, are
-    chained into one span; the share of the template that they cover decides on its label.
+    matching statistics). Stretches of a text with long matches and small gaps are compared with
+    each template that could cover enough of them: matches that follow each other in the template
+    are chained into one span. A span counts if it covers a large enough share of the template and
+    has the words that tell the licence from its siblings. Where spans of different labels overlap,
+    the one that covers most words wins.
     """
 
     def __init__(self, templates: dict[str, list[str]], phrases: dict[str, str], min_match: int = 3, max_gap: int = 8, min_coverage: float = 0.75):
         self.min_match, self.max_gap, self.min_coverage = min_match, max_gap, min_coverage
         self.next: list[dict[bytes, int]] = [{}]
         self.link, self.length = [-1], [0]
-        self.templates = [(label, folded_words(t.encode())) for label, texts in templates.items() for t in texts]
+        self.templates = [t for label, texts in templates.items() for text in texts if (t := Template(label, text)).words]
         self.phrases = [(label, folded_words(p.encode())) for p, label in phrases.items()]
-        for _, words in self.templates + self.phrases:
+        for words in [t.words for t in self.templates] + [words for _, words in self.phrases]:
             last = 0
             for word in words:
                 last = self._extend(last, word)
-        self.places: list[list[tuple[int, int]]] = [[] for _ in self.next]
-        for number, (_, words) in enumerate(self.templates):
-            state = 0
-            for end, word in enumerate(words):
-                state = up = self.next[state][word]
-                while self.length[up] >= min_match:
-                    self.places[up].append((number, end))
-                    up = self.link[up]
         ends = {}
         for number, (_, words) in enumerate(self.phrases):
             state = 0
@@ -94,16 +125,15 @@ class LicenceAutomaton:
     def scan(self, text: bytes) -> dict:
         """Phrases and template spans of one text."""
         words = folded_words(text)
-        starts: list[int] = []
-        phrase_labels: set[str] = set()
-        matches: list[tuple[int, int, int]] = []
+        found: list[tuple[int, int, str]] = []
+        matches: list[tuple[int, int]] = []
         arcs, link, length, phrase_ends = self.next, self.link, self.length, self.phrase_ends
         state = size = 0
         for at, word in enumerate(words):
             target = arcs[state].get(word)
             if target is None:
                 if size >= self.min_match:
-                    matches.append((at - 1, size, state))
+                    matches.append((at - 1, size))
                 while target is None and state:
                     state = link[state]
                     size = length[state]
@@ -115,50 +145,74 @@ class LicenceAutomaton:
             if state in phrase_ends:
                 for n, number in phrase_ends[state]:
                     if n <= size:
-                        starts.append(at - n + 1)
-                        phrase_labels.add(self.phrases[number][0])
+                        found.append((at - n + 1, at, self.phrases[number][0]))
         if size >= self.min_match:
-            matches.append((len(words) - 1, size, state))
-        spans, best = self._chains(matches)
-        labels = phrase_labels | {s["label"] for s in spans}
+            matches.append((len(words) - 1, size))
+        spans, best = self._spans(words, matches)
+        starts = [first for first, _, _ in found]
+        # "CC BY-NC" inside a notice of CC BY-NC-SA names no second licence.
+        apart = {label for first, last, label in found if not any(s["first_word"] <= first and last <= s["last_word"] for s in spans)}
         return {
             "n_words": len(words), "n_phrases": len(starts), "first_word": min(starts, default=None), "last_word": max(starts, default=None),
-            "phrase_labels": sorted(phrase_labels), "labels": sorted(labels), "score": 1.0 if starts else best, "spans": spans,
+            "phrase_labels": sorted({label for _, _, label in found}), "labels": sorted(apart | {s["label"] for s in spans}),
+            "score": 1.0 if starts else best, "spans": spans,
         }
 
-    def _chains(self, matches: list[tuple[int, int, int]]) -> tuple[list[dict], float]:
-        """Chain matches (end, length, state), in text order, into spans; also the best coverage."""
-        open_: dict[int, list[int]] = {}  # template: first and last word in the text, last word in the template, words covered
-        spans, best = [], 0.0
-
-        def close(number: int) -> None:
-            nonlocal best
-            first, last, _, covered = open_.pop(number)
-            label, words = self.templates[number]
-            share = covered / len(words)
-            best = max(best, share)
-            if share >= self.min_coverage:
-                spans.append({"label": label, "first_word": first, "last_word": last, "coverage": share})
-
-        for end, size, state in matches:
-            ends: dict[int, list[int]] = {}
-            for number, place in self.places[state]:
-                ends.setdefault(number, []).append(place)
-            for number, places in ends.items():
-                chain = open_.get(number)
-                after = [p for p in places if chain and p > chain[2]]
-                if chain and after and end - size - chain[1] <= self.max_gap:
-                    place = min(after)
-                    chain[3] += min(size, place - chain[2], end - chain[1])
-                    chain[1], chain[2] = end, place
-                else:
-                    if chain:
-                        close(number)
-                    open_[number] = [end - size + 1, end, min(places), size]
-        for number in list(open_):
-            close(number)
+    def _stretches(self, matches: list[tuple[int, int]]) -> Iterator[tuple[int, int, int]]:
+        """First and last word of each stretch of matches (end, length) with small gaps, and its number of matched words."""
+        first = last = covered = None
+        for end, size in matches:
+            if last is not None and end - size - last <= self.max_gap:
+                covered += min(size, end - last)
+            else:
+                if last is not None:
+                    yield first, last, covered
+                first, covered = end - size + 1, size
+            last = end
+        if last is not None:
+            yield first, last, covered
+
+    def _spans(self, words: list[bytes], matches: list[tuple[int, int]]) -> tuple[list[dict], float]:
+        """Spans of the licences in a text, in text order; also the best coverage of any template."""
+        found: list[tuple[int, float, int, int, str]] = []
+        best = 0.0
+        for first, last, matched in self._stretches(matches):
+            for template in self.templates:
+                most = min(1.0, matched / len(template.words))
+                if most < self.min_coverage and most <= best:
+                    continue
+                for start, end, covered, complete in self._chains(template, words, first, last):
+                    share = covered / len(template.words)
+                    best = max(best, share)
+                    if complete and share >= self.min_coverage:
+                        found.append((covered, share, start, end, template.label))
+        spans: list[dict] = []
+        for _, share, start, end, label in sorted(found, key=lambda x: (-x[0], -x[1], x[2:])):
+            if all(s["label"] == label or end < s["first_word"] or s["last_word"] < start for s in spans):
+                spans.append({"label": label, "first_word": start, "last_word": end, "coverage": share})
         return sorted(spans, key=lambda s: (s["first_word"], s["last_word"], s["label"])), best
 
+    def _chains(self, template: Template, words: list[bytes], first: int, last: int) -> Iterator[tuple[int, int, int, bool]]:
+        """Chains of matches with one template: first and last word in the text, number of words
+        covered, and whether all runs that must be unbroken are among them."""
+        start = stop = place = covered = None
+        keys: set[tuple[int, int]] = set()
+        for end, size, places in template.matches(words, first, last):
+            if size < self.min_match:
+                continue
+            after = [p for p in places if place is not None and p > place]
+            if after and end - size - stop <= self.max_gap:
+                covered += min(size, min(after) - place, end - stop)
+                place = min(after)
+            else:
+                if place is not None:
+                    yield start, stop, covered, len(keys) == len(template.keys)
+                start, place, covered, keys = end - size + 1, min(places), size, set()
+            stop = end
+            keys |= {k for k in template.keys if place - size < k[0] and k[1] <= place}
+        if place is not None:
+            yield start, stop, covered, len(keys) == len(template.keys)
+
 
 def licence_scan(text: Column, templates: dict[str, list[str]] | None = None, phrases: dict[str, str] | None = None, **options) -> Column:
     """Licence wording in a text: a struct of ``n_words``; ``n_phrases``, ``first_word`` and
