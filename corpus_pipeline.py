@@ -19,8 +19,14 @@ from vulnsheet.sources.tables import read_table
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that the quality rules, learned from ``labels``, accept."""
+    """Documents that the quality rules, learned from ``labels``, accept.
+
+    All documents stay when no rule was learned: without labels of these documents, or with labels
+    that don't tell them apart, nothing speaks against any of them.
+    """
     model = quality.learn_rules(docs, read_table(spark, data_dir, "labels"))
+    if not model[1]:
+        return docs
     return docs.where(quality.quality_score(quality.statistics(F.col("text")), model) >= GOOD)
 
 
