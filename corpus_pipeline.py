@@ -17,6 +17,10 @@ from vulnsheet.llm.queries import GOOD
 from vulnsheet.session import shared_dir
 from vulnsheet.sources.tables import read_table
 
+PASSAGE_WORDS = 10
+#: A run of ASCII letters, digits and non-ASCII characters, as in ``vulnsheet.llm.words``.
+FOLDED_WORD = r"[0-9A-Za-z[^\x00-\x7F]]+"
+
 
 def good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality rules, learned from ``labels``, accept.
@@ -42,9 +46,14 @@ def dissimilar_documents(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def clean_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without a passage of a benchmark item."""
+    """Documents without a passage of PASSAGE_WORDS words of a benchmark item.
+
+    An item with fewer words, such as a one-word answer, also stands in texts that have nothing to
+    do with the benchmark, so it doesn't count by itself.
+    """
+    items = read_table(spark, data_dir, "benchmark").where(F.regexp_count("text", F.lit(FOLDED_WORD)) >= PASSAGE_WORDS)
     rows = docs.select(F.struct("*").alias("row"), "text")
-    return decontamination.mark_passages(rows, read_table(spark, data_dir, "benchmark")).where("passages.n_hit = 0").select("row.*")
+    return decontamination.mark_passages(rows, items, PASSAGE_WORDS).where("passages.n_hit = 0").select("row.*")
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
