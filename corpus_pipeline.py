@@ -40,9 +40,19 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 
 def dissimilar_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near duplicates: the one with the smallest ``doc_id``."""
-    others = jaccard_join.near_duplicates(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """One document of each group of near duplicates: the one with the smallest ``doc_id``.
+
+    Where rows share a ``doc_id``, each row is a document of its own, told apart by its text.
+    """
+    if docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").isEmpty():
+        others = jaccard_join.near_duplicates(docs).where("doc_id <> component_id").select("doc_id")
+        return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    key = F.when(F.col("doc_id").isNotNull(), F.xxhash64("doc_id", "text")).alias("key")
+    groups = jaccard_join.near_duplicates(docs.select(key.alias("doc_id"), "text")).select(F.col("doc_id").alias("key"), "component_id").distinct()
+    members = docs.select(key, "doc_id").join(groups, "key")
+    first = members.groupBy("component_id").agg(F.min(F.struct("doc_id", "key")).alias("first"))
+    others = members.join(first, "component_id").where("key <> first.key").select("key")
+    return docs.select(F.struct("*").alias("row"), key).join(others, "key", "left_anti").select("row.*")
 
 
 def clean_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -18,3 +18,11 @@ def test_short_benchmark_items_alone_drop_no_document(spark, tmp_path):
     texts = ["We went to Paris.", f"{question} Paris", question.upper().replace("Ï", "ï"), "one two three four five six", None]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     assert sorted(r.doc_id for r in corpus_pipeline.clean_documents(spark, docs, str(tmp_path)).collect()) == [0, 3, 4]
+
+
+def test_a_near_copy_takes_no_other_row_of_its_id_along(spark):
+    text = lambda name, n=60: " ".join(f"{name}{i}" for i in range(n))
+    rows = [(1, text("a")), (2, text("a", 59)), (2, text("b")), (3, text("c")), (3, text("c", 58)), (None, text("a", 58)), (4, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in corpus_pipeline.dissimilar_documents(spark, docs, "").collect()]
+    assert len(kept) == 5 and {rows[0], rows[2], rows[5], rows[6]} < set(kept) and len({rows[3], rows[4]} & set(kept)) == 1
