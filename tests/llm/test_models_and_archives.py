@@ -15,6 +15,18 @@ def syllables(rng, kind, n):
     return " ".join("".join(rng.choices(kind, k=rng.randint(1, 4))) for _ in range(n))
 
 
+def test_language_samples_are_drawn_in_two_steps(spark):
+    docs = spark.range(3000).select(F.when(F.col("id") % 10 < 8, "xa").otherwise("xb").alias("lang"), F.col("id").alias("doc_id"))
+    got = language_id.drawn(docs.union(docs), 50, buckets=4)
+    want = []
+    for lang in ("xa", "xb"):
+        want += docs.where(F.col("lang") == lang).orderBy(F.xxhash64("doc_id")).limit(50).collect()
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want))
+    # the window over a whole language reads what the windows over its buckets leave
+    steps = [line for line in got._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Window [" in line]
+    assert len(steps) == 2 and "bucket" in steps[1] and "bucket" not in steps[0]
+
+
 def test_languages_of_unseen_documents(spark):
     rng = random.Random(2)
     kinds = {"xa": ["ba", "lo", "mi", "é"], "xb": ["sch", "ung", "ei", "ß"], "xc": ["th", "ing", "er", "ow"]}  # invented languages

@@ -73,6 +73,20 @@ class LanguageModel(dict):
         return self.languages[best], float(1 / np.exp(total - total[best]).sum())
 
 
+def drawn(labelled: DataFrame, docs_per_language: int, buckets: int = 64) -> DataFrame:
+    """``lang`` and ``doc_id`` of the documents of each language whose ids have the smallest hashes.
+
+    The smallest of each bucket of hashes are found first, so that the task that ranks a whole
+    language gets a bounded number of rows.
+    """
+    ids = labelled.select("lang", "doc_id").distinct().withColumn("hash", F.xxhash64("doc_id"))
+    ids = ids.withColumn("bucket", F.pmod("hash", F.lit(buckets)))
+    for group in (["lang", "bucket"], ["lang"]):
+        order = Window.partitionBy(*group).orderBy("hash", "doc_id")
+        ids = ids.withColumn("n", F.row_number().over(order)).where(F.col("n") <= docs_per_language).drop("n")
+    return ids.select("lang", "doc_id")
+
+
 def train(docs: DataFrame, docs_per_language: int = 2000, vocabulary: int = 30_000, max_gram: int = 5) -> tuple[list[str], dict[str, np.ndarray], list[dict[str, np.ndarray]]]:
     """Languages, word rows and n-gram rows (by size) learned from ``text`` and ``lang``.
 
@@ -81,9 +95,7 @@ def train(docs: DataFrame, docs_per_language: int = 2000, vocabulary: int = 30_0
     each language and size. These bounds limit what reaches the driver and the tasks.
     """
     labelled = docs.where("lang is not null and text is not null")
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = labelled.select("lang", "doc_id").distinct().withColumn("n", F.row_number().over(order)).where(F.col("n") <= docs_per_language).select("lang", "doc_id")
-    sample = labelled.join(F.broadcast(chosen), ["lang", "doc_id"]).select("lang", F.col("text").cast("binary").alias("text"))
+    sample = labelled.join(F.broadcast(drawn(labelled, docs_per_language)), ["lang", "doc_id"]).select("lang", F.col("text").cast("binary").alias("text"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
