@@ -59,7 +59,7 @@ def pack(hashes: np.ndarray, *columns: np.ndarray) -> bytes:
     """Sorted hashes and columns beside them, as compressed gaps: bytes of equal weight together."""
     gaps = np.diff(hashes, prepend=np.uint64(0))
     arrays = [gaps, *columns]
-    rows = [np.ascontiguousarray(x).view(np.uint8).reshape(len(hashes), -1).T.tobytes() for x in arrays]
+    rows = [np.ascontiguousarray(x).view(np.uint8).reshape(len(hashes), x.dtype.itemsize).T.tobytes() for x in arrays]
     return zstandard.ZstdCompressor(level=1).compress(len(hashes).to_bytes(8, "little") + b"".join(rows))
 
 

@@ -2,12 +2,25 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vulnsheet.llm import decontamination, exact_dedup, jaccard_join, language_id, language_model, mixing, quality, substring_dedup, warc
+from vulnsheet.llm import (
+    decontamination,
+    exact_dedup,
+    jaccard_join,
+    language_id,
+    language_model,
+    mixing,
+    packing,
+    quality,
+    substring_dedup,
+    token_alignment,
+    warc,
+)
 from vulnsheet.llm.licence_scan import licence_scan
 from vulnsheet.session import shared_dir
 from vulnsheet.sources.tables import read_table
@@ -91,3 +104,18 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     model = language_id.train(docs.where("not held_out"))
     found = docs.select("doc_id", "held_out", language_id.language_of(F.col("text"), model).alias("x"))
     return found.select("doc_id", "held_out", F.col("x.lang").alias("lang_pred"), "x.score")
+
+
+def token_links(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Tokens of two vocabularies aligned in each document, and how usual their links are in the corpus."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    found = token_alignment.align_tokens(read_table(spark, data_dir, "documents"), f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model")
+    digest = F.when(F.col("n_a") > 0, exact_dedup.sha256(F.col("groups"))).otherwise("")
+    return token_alignment.count_links(found.withColumn("groups_sha256", digest).drop("groups"))
+
+
+def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """All documents as token pieces, packed into few sequences of 2048 tokens, with a checksum of each piece's ids."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    pieces = packing.token_pieces(read_table(spark, data_dir, "documents"), f"{folder}/byte_bpe_50k.json")
+    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
