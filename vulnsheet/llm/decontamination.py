@@ -78,7 +78,7 @@ def mark_passages(docs: DataFrame, items: DataFrame, width: int = 10, block_byte
     An item with fewer words is looked for as a whole; one without words is never found. Null texts
     have no words. ``passages`` holds ``n_words``, ``n_hit`` (words inside an occurrence), ``items``
     (found ids) and ``spans`` (hit words and their characters in the original text). All other
-    columns stay as they are.
+    columns stay as they are; one named ``passages`` is replaced.
 
     Test sets are small beside a corpus, but their size is checked: every ``block_bytes`` of item
     text get an automaton of their own, and the documents are scanned once for each, so that a

@@ -187,8 +187,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, part_byt
     found = stored(candidate_sets(docs, width, percent, part_bytes), folder)
     named = found.where("doc_id is not null and digest is not null")
     sets = named.groupBy("digest").agg(F.min("doc_id").alias("id"), F.min("alone").alias("alone"), F.any_value("shingles").alias("shingles"))
-    # Equal ranks are rare, and would only give a key two leaders.
-    sets = stored(sets.withColumn("rank", F.expr("shiftleft(alone, 40) + pmod(id, shiftleft(1L, 40))")), folder)
+    # Numbered over the whole cluster in the order of (alone, id), so no two sets share a rank.
+    sets = sets.repartitionByRange("alone", "id").sortWithinPartitions("alone", "id")
+    sets = stored(sets.withColumn("rank", F.monotonically_increasing_id()), folder)
 
     def keys_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

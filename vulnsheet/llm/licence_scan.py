@@ -150,11 +150,10 @@ class LicenceAutomaton:
             matches.append((len(words) - 1, size))
         spans, best = self._spans(words, matches)
         starts = [first for first, _, _ in found]
-        # "CC BY-NC" inside a notice of CC BY-NC-SA names no second licence.
-        apart = {label for first, last, label in found if not any(s["first_word"] <= first and last <= s["last_word"] for s in spans)}
+        named = {label for _, _, label in found}
         return {
             "n_words": len(words), "n_phrases": len(starts), "first_word": min(starts, default=None), "last_word": max(starts, default=None),
-            "phrase_labels": sorted({label for _, _, label in found}), "labels": sorted(apart | {s["label"] for s in spans}),
+            "phrase_labels": sorted(named), "labels": sorted(named | {s["label"] for s in spans}),
             "score": 1.0 if starts else best, "spans": spans,
         }
 
@@ -217,7 +216,8 @@ class LicenceAutomaton:
 def licence_scan(text: Column, templates: dict[str, list[str]] | None = None, phrases: dict[str, str] | None = None, **options) -> Column:
     """Licence wording in a text: a struct of ``n_words``; ``n_phrases``, ``first_word`` and
     ``last_word`` (places where the words of a phrase stand, from 0; null without any);
-    ``phrase_labels``; ``labels`` (of phrases and template spans); ``score`` (1 with a phrase, else
+    ``phrase_labels``; ``labels`` (of all phrases and template spans, so a notice of CC BY-NC-SA also has the
+    label of the phrase "CC BY-NC" in it); ``score`` (1 with a phrase, else
     the largest share of a template found in one place) and ``spans``.
 
     Null texts have no words. Options are those of ``LicenceAutomaton``.

@@ -136,8 +136,10 @@ def split_quotas(quotas: DataFrame, levels: int, seed: int) -> DataFrame:
 
 
 def mix(docs: DataFrame, seed: int = 17, **options) -> DataFrame:
-    """The mixture itself: every copy of every taken document with all its columns and ``shard``,
+    """The mixture itself: every copy of every taken document with all its columns and
+    ``mixture_shard`` (which replaces a column of that name, as when a mixture is mixed again),
     shards together and each in random order. Options are those of ``plan_mixture``."""
+    docs = docs.drop("mixture_shard")
     plan = plan_mixture(docs, seed=seed, **options).where("copies > 0").select(F.col("doc_id").alias("taken_id"), "shards").dropDuplicates(["taken_id"])
     rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id")).join(plan, F.col("id").eqNullSafe(F.col("taken_id")))
     copies = rows.select("row", "id", F.posexplode("shards").alias("turn", "shard"))
