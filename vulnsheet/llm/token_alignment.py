@@ -35,22 +35,23 @@ def overlaps(ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[np.ndarray, np.nda
     """
     a, b = ends_a.tolist(), ends_b.tolist()
     i = j = 0
+    n = len(a)
     left, right, length = [], [], []
-    while i < len(a):
+    while i < n:
         first, step = i, 1
-        while i < len(a) and a[i:i + step] == b[j:j + step]:
+        while i < n and a[i:i + step] == b[j:j + step]:
             i, j, step = i + step, j + step, step * 2
         while step > 1:
             step //= 2
-            if i < len(a) and a[i:i + step] == b[j:j + step]:
+            if i < n and a[i:i + step] == b[j:j + step]:
                 i, j = i + step, j + step
-        if i >= len(a):
-            i, j = len(a), len(b)
+        if i >= n:
+            i, j = n, len(b)
         if i > first:
             left.append(first)
             right.append(j - i + first)
             length.append(i - first)
-        while i < len(a):
+        while i < n:
             left.append(i)
             right.append(j)
             length.append(1)

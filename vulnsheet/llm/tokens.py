@@ -20,7 +20,7 @@ import tokenizers
 
 from vulnsheet.llm.words import text_bytes
 
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 2 << 20
 SPACE = 0x20
 #: Bytes that begin a character other than white space: printable ASCII, and U+00C0 to U+07FF.
 _BEGINS = np.zeros(256, bool)
@@ -76,8 +76,7 @@ class ByteLevelVocabulary:
         if merged != sorted(merged):
             raise ValueError(f"{path}: the ids are not in the order of the merges")
         self._quick = tiktoken.Encoding(path, pat_str=BYTE_LEVEL_SPLIT, mergeable_ranks=known, special_tokens=special)
-        self._full = tokenizers.Tokenizer.from_file(path)
-        self._full.encode_special_tokens = not specials
+        self._path, self._specials = path, specials
         self._allowed = "all" if specials else set()
         by_id = {i: t for t, i in known.items()} | {i: t.encode() for t, i in special.items()}
         self.token_bytes = pa.array([by_id.get(i, b"") for i in range(max(by_id) + 1)], pa.large_binary())
@@ -87,7 +86,9 @@ class ByteLevelVocabulary:
         try:
             return self._quick.encode_to_numpy(text, allowed_special=self._allowed, disallowed_special=())
         except ValueError:
-            return np.array(self._full.encode(text, add_special_tokens=False).ids, np.uint32)
+            full = tokenizers.Tokenizer.from_file(self._path)
+            full.encode_special_tokens = not self._specials
+            return np.array(full.encode(text, add_special_tokens=False).ids, np.uint32)
 
     def encode(self, parts: pa.LargeBinaryArray) -> pa.LargeBinaryArray:
         """Ids of each piece. Pieces that begin with a space are tokenised together."""
