@@ -94,8 +94,8 @@ def test_top_products_bounds(spark, sf001):
         assert exact[r.product_id] <= r.count_estimate <= exact[r.product_id] + 0.001 * total
     heavy = {p for p, c in exact.items() if c > 0.01 * total}
     listed = {r.product_id for r in out}
-    # with more than 20 heavy ids the 20 rows must all be heavy ones
-    assert heavy <= listed if len(heavy) <= 20 else listed <= heavy
+    assert heavy <= listed and len(listed) == max(len(heavy), min(20, len(exact)))
+    assert min(exact[p] for p in listed) >= max((c for p, c in exact.items() if p not in listed), default=0)
 
 
 def _auc(pairs):

@@ -5,6 +5,8 @@ import re
 import pytest
 
 from vulnsheet import jobs
+from vulnsheet.plans import report
+from vulnsheet.sources.tables import read_table
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
 
@@ -22,7 +24,9 @@ def scans(plan: str) -> list[str]:
 
 @pytest.mark.parametrize("name", ["product_report", "product_report_compat", "denormalize", "family_reports"])
 def test_report_shuffles_documents_once(spark, sf0001, name):
-    plan = executed_plan(getattr(jobs, name)(spark, sf0001))
+    # the job of all families returns a table it has stored, so its report is planned here
+    rows = report.family_reports(read_table(spark, sf0001, "advisory_docs")) if name == "family_reports" else getattr(jobs, name)(spark, sf0001)
+    plan = executed_plan(rows)
     assert not [f for f in FORBIDDEN if f in plan]
     # one exchange of the documents by doc_id; every other use of it is a reused exchange
     own = [line for line in plan.splitlines() if "Exchange hashpartitioning(doc_id" in line and "Reused" not in line]
@@ -45,7 +49,9 @@ def test_report_scan_reads_only_needed_fields(spark, sf0001):
                                   "approx_distinct_cves_per_feed", "cve_rollup_cube", "document_validation",
                                   "orphan_product_refs", "top_products_by_cves", "max_score_per_product"])
 def test_analytics_plans(spark, sf0001, name):
-    plan = executed_plan(getattr(jobs, name)(spark, sf0001))
+    # the job of all families returns a table it has stored, so its report is planned here
+    rows = report.family_reports(read_table(spark, sf0001, "advisory_docs")) if name == "family_reports" else getattr(jobs, name)(spark, sf0001)
+    plan = executed_plan(rows)
     assert not [f for f in FORBIDDEN if f in plan]
     for schema in scans(plan):
         assert "Acknowledgments" not in schema and "doc_title" not in schema

@@ -214,18 +214,20 @@ def approx_score_quantiles(docs: DataFrame, accuracy: int = 10000) -> DataFrame:
                     F.col("q")[2].alias("p99"))
 
 
-def approx_top_products(docs: DataFrame, k: int = 20) -> DataFrame:
-    """The most frequently scored product ids, in one aggregation pass and a distributed top-k.
+def approx_top_products(docs: DataFrame, share: float = 0.01, least: int = 20) -> DataFrame:
+    """The most frequently scored product ids: all with more than ``share`` of the occurrences, then
+    the next most frequent ones until there are ``least``.
 
-    Counts are exact partial-aggregated counts (they meet any over-estimate bound); the top ``k``
-    are taken with ``orderBy().limit()``, which Spark runs as a per-partition top-k merge.
+    Counts come from one partially aggregated pass and are exact, so they meet any error bound.
+    At most ``1 / share`` ids can have such a share, so ranking the first ones is cheap.
     """
     d = distinct_documents(docs, flat(records("CVSSScoreSets").getField("ProductID")).alias("ids"))
-    ids = d.select(F.explode("ids").alias("product_id"))
-    counts = ids.groupBy("product_id").agg(F.count("*").alias("count_estimate"))
-    top = counts.orderBy(F.col("count_estimate").desc(), F.col("product_id")).limit(k)
-    w = Window.orderBy(F.col("count_estimate").desc(), F.col("product_id"))
-    return top.select(F.row_number().over(w).cast("int").alias("rank"), "product_id", "count_estimate")
+    counts = d.select(F.explode("ids").alias("product_id")).where("product_id is not null").groupBy("product_id").agg(F.count("*").alias("count_estimate"))
+    total = counts.agg(F.sum("count_estimate").alias("total"))
+    order = [F.col("count_estimate").desc(), F.col("product_id")]
+    first = counts.orderBy(*order).limit(max(least, int(1 / share) + 1))
+    ranked = first.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int")).join(F.broadcast(total))
+    return ranked.where((F.col("rank") <= least) | (F.col("count_estimate") > share * F.col("total"))).select("rank", "product_id", "count_estimate")
 
 
 def cve_rollup_cube(docs: DataFrame) -> DataFrame:

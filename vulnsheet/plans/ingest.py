@@ -7,8 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vulnsheet.operators.documents import family_items, non_null
 from vulnsheet.plans.report import product_report
-from vulnsheet.sources.cvrf_json import documents_from_files, file_summary, quarantine_rows, validate_files
+from vulnsheet.sources.cvrf_json import documents_from_files, file_summary, quarantine_rows, read_json_files, validate_files
 from vulnsheet.streaming.core import batch_path, committed_batches, write_batch
 
 
@@ -75,3 +76,30 @@ def report_from_files(files: DataFrame, out_dir: str, family: str = "Windows") -
     finally:
         checked.unpersist()
     return product_report(spark.read.parquet(docs_dir), family)
+
+
+def load_json_folder(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
+    """Load downloaded advisory files as a table that every report can read.
+
+    Reads all ``.json`` files below ``folder`` and writes the valid ones to ``<out>/documents`` with
+    ``ProductTree`` and ``Vulnerability`` as reports expect them (``doc_id`` is a hash of the file's path),
+    and the others by name to ``<out>/quarantine``. Returns one row per valid file, read back from the
+    table: its name and key, what identifies the document, and its numbers of vulnerabilities and
+    products.
+    """
+    tracking = F.col("doc.DocumentTracking")
+    checked = validate_files(read_json_files(spark, folder))
+    parsed_dir = os.path.join(out_dir, "parsed")
+    checked.write.mode("overwrite").parquet(parsed_dir)  # bodies are parsed once
+    checked = spark.read.schema(checked.schema).parquet(parsed_dir)
+    docs = checked.where("valid").select(
+        F.xxhash64("path").alias("doc_id"), "file_name", "feed", "doc_key", tracking["Identification"]["ID"]["Value"].alias("tracking_id"),
+        tracking["Version"].alias("revision"), F.col("doc.DocumentTitle.Value").alias("doc_title"), tracking["CurrentReleaseDate"].alias("current_release"),
+        F.col("doc.ProductTree").alias("ProductTree"), F.col("doc.Vulnerability").alias("Vulnerability"))
+    docs_dir = os.path.join(out_dir, "documents")
+    docs.write.mode("overwrite").parquet(docs_dir)
+    quarantine_rows(checked, "file_name", "path").write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine"))
+    items = F.flatten(non_null(F.transform(family_items(), lambda f: f["Items"])))
+    return spark.read.schema(docs.schema).parquet(docs_dir).select(
+        "file_name", "doc_key", "tracking_id", "revision", "doc_title", "current_release",
+        F.array_size("Vulnerability").cast("int").alias("vulnerabilities"), F.coalesce(F.array_size(items), F.lit(0)).cast("int").alias("products"))

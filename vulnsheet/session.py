@@ -17,6 +17,8 @@ JOB_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.requireAllClusterKeysForCoPartition": "false",
     "spark.sql.optimizer.nestedSchemaPruning.enabled": "true",
+    # A JSON object that repeats a name keeps its last value.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 
