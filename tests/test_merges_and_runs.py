@@ -1,5 +1,6 @@
 """Merges are idempotent and order-free; restartable and per-request report runs write what they claim."""
 
+import datetime
 import os
 
 import pytest
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import multiset
 from vulnsheet.plans import ingest, merge, report, runs, versions
-from vulnsheet.sources.csv import read_csv_text, write_csv_files
+from vulnsheet.sources.csv import read_csv_text
 from vulnsheet.sources.tables import read_table
 
 
@@ -48,33 +49,58 @@ def test_restartable_report_after_stop(spark, sf001, tmp_path):
     assert again.count() == final.count()
 
 
+def _lines(folder):
+    files = [f for f in folder.iterdir() if f.suffix == ".csv"]
+    assert all(f.read_text().splitlines()[0] == ",".join(report.REPORT_COLUMNS) for f in files) and files
+    return files
+
+
 def test_monthly_report_run_writes_each_run(spark, sf001, tmp_path):
     docs = read_table(spark, sf001, "advisory_docs")
     requests = read_table(spark, sf001, "run_requests")
     feeds = read_table(spark, sf001, "feeds")
-    paths = {r.run_id: r.output_path for r in requests.collect()}
+    paths = {r.run_id: tmp_path / r.output_path for r in requests.collect()}
     summary = runs.monthly_report_run(docs, requests, feeds, str(tmp_path)).collect()
     assert sorted(r.run_id for r in summary) == sorted(paths)
     for row in summary:
-        folder = tmp_path / paths[row.run_id]
-        assert (row.report_rows is not None) == (row.mode in ("scoped", "compat")) == folder.exists()
+        assert (row.report_rows is not None) == (row.mode in ("scoped", "compat")) == paths[row.run_id].exists()
         if row.report_rows is not None:
-            assert (folder / "report.csv").read_text().splitlines()[0] == ",".join(report.REPORT_COLUMNS)
-            assert read_csv_text(spark, str(folder), report.REPORT_COLUMNS).count() == row.report_rows
+            _lines(paths[row.run_id])
+            assert read_csv_text(spark, str(paths[row.run_id]), report.REPORT_COLUMNS).count() == row.report_rows
     assert any(r.report_rows for r in summary) and any(r.report_rows == 0 for r in summary)
-    # the same runs once their documents are gone: the header stays, stale rows go
+    # the same runs once their documents are gone: the header stays, stale rows and files go
     full = next(r.run_id for r in summary if r.report_rows)
-    runs.monthly_report_run(docs.limit(0), requests, feeds, str(tmp_path)).collect()
-    assert (tmp_path / paths[full] / "report.csv").read_text() == ",".join(report.REPORT_COLUMNS) + "\n"
-
-
-def test_report_files_stay_below_the_root(spark, tmp_path):
-    rows = spark.createDataFrame([(1, "b", None), (1, "a,\n", ["x"]), (2, "", [])], "k long, t string, l array<string>")
-    folders = spark.createDataFrame([(1, "../../up"), (2, "/top//x/"), (3, "empty")], "k long, folder string")
-    counts = write_csv_files(rows, folders, "k", str(tmp_path / "root"))
-    assert {tuple(r) for r in counts.collect()} == {(1, 2), (2, 1), (3, 0)}
-    found = {str(f.relative_to(tmp_path)): f.read_text() for f in tmp_path.rglob("report.csv")}
-    assert found == {"root/up/report.csv": 't,l\n"a,\n","[""x""]"\nb,\n', "root/top/x/report.csv": 't,l\n"",[]\n', "root/empty/report.csv": "t,l\n"}
+    (paths[full] / "old.csv").write_text("left by an earlier tool")
+    back = runs.reports_by_output(docs.limit(0), requests, feeds, str(tmp_path))
+    assert [f.read_text() for f in _lines(paths[full])] == [",".join(report.REPORT_COLUMNS) + "\n"]
+    assert back.count() == sum(r.report_rows is not None for r in summary) and back.where("doc_id is not null").isEmpty()
+
+
+def test_reports_land_in_the_folders_that_runs_name(spark, sf001, tmp_path):
+    docs, feeds = (read_table(spark, sf001, name) for name in ("advisory_docs", "feeds"))
+    outside = str(tmp_path / "elsewhere" / "a + b 100%")
+    doc = docs.join(report.product_report(docs).select("doc_id").limit(1), "doc_id").first()
+    month = datetime.datetime.strptime(doc.doc_key.strip().title(), "%Y-%b")
+    at = [f"{month:%Y-%m}-1{day} 10:00:00" for day in (4, 5)]
+    named = [(1, at[0], "same"), (2, at[1], "same/"), (3, at[0], "./same"), (4, at[0], outside), (5, at[0], "../up"), (6, at[0], "same/below"), (7, at[0], "none")]
+    requests = spark.createDataFrame([(i, t, doc.feed, "No such family" if i == 7 else "Windows", None, 0, p) for i, t, p in named],
+                                     "run_id long, requested_at string, feed string, family string, mode string, lag_days long, output_path string")
+    requests = requests.withColumn("requested_at", F.col("requested_at").cast("timestamp_ntz"))
+    back = runs.reports_by_output(docs, requests, feeds, str(tmp_path / "root"))
+    before = multiset(back.collect())
+    sizes = {(r.run_id, r.output_path): r["count"] for r in back.groupBy("run_id", "output_path").count().collect()}
+    expected = runs.run_reports(docs, runs.resolve_runs(requests.where("run_id = 1"), feeds)).drop("run_id")
+    assert sizes == {(i, p): 1 if i == 7 else expected.count() for i, _, p in named if i not in (1, 3)} and expected.count() > 1
+    assert (tmp_path / "root" / "up").is_dir() and len(_lines(tmp_path / "elsewhere" / "a + b 100%")) >= 1
+    again = runs.reports_by_output(docs, requests, feeds, str(tmp_path / "root"))
+    assert multiset(again.collect()) == before
+    assert read_csv_text(spark, outside, report.REPORT_COLUMNS).count() == expected.count()
+
+
+def test_report_restarts_after_a_stop_in_its_first_marker(spark, sf001, tmp_path):
+    docs = read_table(spark, sf001, "advisory_docs").where("doc_key like '2023%'")
+    (tmp_path / "_completed_months" / "_temporary").mkdir(parents=True)
+    assert runs.restartable_report(docs, str(tmp_path)).count() == report.product_report(docs).count()
 
 
 def test_monthly_run_matches_single_report(spark, sf001):

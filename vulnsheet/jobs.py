@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vulnsheet.plans import analytics, load, quality, report, runs, supersedence, tables, versions
+from vulnsheet.plans import analytics, cve_records, load, quality, report, runs, supersedence, tables, versions
 from vulnsheet.session import new_output_dir, tune
 from vulnsheet.sources import cvrf_json
 from vulnsheet.sources.csv import write_csv
@@ -211,6 +211,13 @@ def monthly_report_run(spark, data_dir):
     return runs.monthly_report_run(docs, requests, feeds, new_output_dir(spark, "monthly_report_run"))
 
 
+def reports_by_output(spark, data_dir):
+    """Every run request's report, written as CSV into the folder it names and read back."""
+    docs = _docs(spark, data_dir)
+    requests, feeds = (read_table(spark, data_dir, name) for name in ("run_requests", "feeds"))
+    return runs.reports_by_output(docs, requests, feeds, new_output_dir(spark, "reports_by_output"))
+
+
 # --- landed JSON files ------------------------------------------------------------------------
 
 def ingest_cvrf_files(spark, data_dir):
@@ -349,6 +356,16 @@ def supersedence_chains(spark, data_dir):
     return supersedence.supersedence_chains(_docs(spark, data_dir))
 
 
+def patch_plan(spark, data_dir):
+    """Updates worth installing for each product, and the CVEs each closes."""
+    return supersedence.patch_plan(_docs(spark, data_dir))
+
+
+def cve_master_records(spark, data_dir):
+    """One consolidated record per CVE over all feeds."""
+    return cve_records.cve_master_records(_docs(spark, data_dir))
+
+
 def document_validation(spark, data_dir):
     """Irregularity counts per document; invalid ones go to a quarantine table."""
     out = new_output_dir(spark, "document_validation")

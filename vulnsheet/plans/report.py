@@ -18,6 +18,8 @@ required remediation join come before the multiplying outer joins.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -184,13 +186,16 @@ def join_threats(wide: DataFrame, threats: DataFrame, mode: str = SCOPED) -> Dat
                            list_to_key("threat_products").alias("Threats_ProductID"))
         cond = (wide["doc_id"] == t["t_doc_id"]) & (wide["CVSSScoreSets_ProductID"] == t["Threats_ProductID"])
         return wide.join(_local(t), cond, "left").drop("t_doc_id")
-    t = threats.select(F.col("doc_id").alias("t_doc_id"), "threat_cve", *THREAT_COLUMNS[:-1],
-                       F.explode(F.array_distinct("threat_products")).alias("Threats_ProductID"))
+    t = _threats_by_product(threats).withColumnRenamed("doc_id", "t_doc_id")
     cond = ((wide["doc_id"] == t["t_doc_id"]) & (wide["CVE"] == t["threat_cve"])
             & (wide["CVSSScoreSets_ProductID"] == t["Threats_ProductID"]))
     return wide.join(_local(t), cond, "left").drop("t_doc_id", "threat_cve")
 
 
+def _threats_by_product(threats: DataFrame) -> DataFrame:
+    return threats.select("doc_id", "threat_cve", *THREAT_COLUMNS[:-1], F.explode(F.array_distinct("threat_products")).alias("Threats_ProductID"))
+
+
 def _remediation_rows(remediations: DataFrame, mode: str) -> DataFrame:
     if mode == COMPAT:
         # exploded per product id, repeated records kept; empty or null list: one null id
@@ -330,20 +335,62 @@ def sampled_report(docs: DataFrame, fraction: float = 0.01, seed: int = 17, fami
     return numbered.where(draw < fraction * 1_000_000_007).select("row.*")
 
 
+def _counts(rows: DataFrame, name: str, **keys: str) -> DataFrame:
+    """Number of rows for each value of the columns in ``keys``, named by its keywords."""
+    return rows.groupBy(*(F.col(column).alias(key) for key, column in keys.items())).agg(F.count("*").alias(name))
+
+
+def _with(rows: DataFrame, counts: DataFrame, keys: list[str], how: str = "left") -> DataFrame:
+    """Join counts by ``keys``, null equal to null."""
+    other = counts.withColumnsRenamed({k: f"other_{k}" for k in keys})
+    same = reduce(Column.__and__, (rows[k].eqNullSafe(other[f"other_{k}"]) if k != "doc_id" else rows[k] == other["other_doc_id"] for k in keys))
+    return rows.join(_local(other), same, how).drop(*(f"other_{k}" for k in keys))
+
+
+def report_row_counts(docs: DataFrame, family: str = "Windows", mode: str = SCOPED) -> DataFrame:
+    """Number of report rows for each ``doc_id``, ``cve`` and ``product_id`` (of the score set), without
+    building the rows.
+
+    All rows of such a group share their join keys, so each join multiplies the group by the number of
+    rows it finds, or by one where a left join finds none. Only these numbers are joined.
+    """
+    p, cve, product = Pieces(docs), ["doc_id", "cve"], ["doc_id", "product_id"]
+    names = _counts(p.family_products(family), "names", doc_id="tree_doc_id", product_id="tree_product")
+    revisions = _counts(p.revisions(), "revisions", doc_id="doc_id", cve="rev_cve")
+    statuses = _counts(p.statuses(), "statuses", doc_id="doc_id", cve="status_cve")
+    remediations = _remediation_rows(p.remediations(), mode)
+    once = lambda name: F.greatest(F.coalesce(name, F.lit(0)), F.lit(1))
+    if mode == SCOPED:
+        rows = _counts(_scoped_score_rows(p), "sets", doc_id="doc_id", cve="CVE", product_id="CVSSScoreSets_ProductID").where("cve is not null and product_id is not null")
+        rows = _with(rows, names, product, "inner")
+        rows = _with(rows, _counts(remediations, "fixes", doc_id="doc_id", cve="rem_cve", product_id="Remediations_ProductID"), [*cve, "product_id"], "inner")
+        rows = _with(rows, _counts(_threats_by_product(p.threats()), "threats", doc_id="doc_id", cve="threat_cve", product_id="Threats_ProductID"), [*cve, "product_id"])
+        paired = F.col("fixes") * once("threats")
+    else:
+        sets = p.score_sets().withColumn("key", list_to_key("score_products"))
+        rows = _with(_counts(sets, "scores", doc_id="doc_id", cve="CVE", product_id="key"), names, product, "inner")
+        rows = _with(rows, _counts(p.elements, "sets", doc_id="doc_id", cve="CVE"), cve).withColumn("sets", F.col("sets") * F.col("scores"))
+        threats = p.threats().withColumn("key", list_to_key("threat_products"))
+        rows = _with(rows, _counts(threats, "threats", doc_id="doc_id", product_id="key"), product)
+        # rows without a threat have a null key there, which meets the remediations without a product
+        fixes = _counts(remediations, "fixes", doc_id="doc_id", product_id="Remediations_ProductID")
+        rows = rows.withColumn("wanted", F.when(F.col("threats") > 0, F.col("product_id")))
+        rows = _with(rows, fixes.withColumnRenamed("product_id", "wanted"), ["doc_id", "wanted"], "inner")
+        paired = F.col("fixes") * once("threats")
+    total = F.col("sets") * F.col("names") * paired
+    rows = _with(_with(rows, revisions, cve), statuses, cve)
+    return rows.select("doc_id", "cve", "product_id", (total * once("revisions") * once("statuses")).alias("rows"))
+
+
 def report_mode_diff(docs: DataFrame, family: str = "Windows") -> DataFrame:
     """How the scoped report differs from the compat one, by document, CVE and scored products.
 
     ``change`` is 'gained' for what only the scoped report has, 'lost' for what only the compat
     report has, 'resized' where their numbers of rows differ, else 'same'.
     """
-    pair = [F.col("doc_id"), F.col("CVE").alias("cve"), F.col("CVSSScoreSets_ProductID").alias("product_id")]
-
-    def counted(mode: str, scoped: Column, compat: Column) -> DataFrame:
-        counts = product_report(docs, family, mode=mode).groupBy(*pair).agg(F.count("*").alias("n"))
-        return counts.select("doc_id", "cve", "product_id", scoped.alias("scoped_rows"), compat.alias("compat_rows"))
-
     none = F.lit(0).cast("long")
-    both = counted(SCOPED, F.col("n"), none).unionByName(counted(COMPAT, none, F.col("n")))
+    counted = lambda mode, scoped, compat: report_row_counts(docs, family, mode).select("doc_id", "cve", "product_id", scoped.alias("scoped_rows"), compat.alias("compat_rows"))
+    both = counted(SCOPED, F.col("rows"), none).unionByName(counted(COMPAT, none, F.col("rows")))
     totals = both.groupBy("doc_id", "cve", "product_id").agg(
         F.sum("scoped_rows").alias("scoped_rows"), F.sum("compat_rows").alias("compat_rows"))
     change = F.when(F.col("compat_rows") == 0, "gained").when(F.col("scoped_rows") == 0, "lost").when(

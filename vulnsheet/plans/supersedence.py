@@ -14,10 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vulnsheet.operators.documents import vulnerability_fields
+from vulnsheet.plans.analytics import VENDOR_FIX, cve_rows
 from vulnsheet.session import new_output_dir
 
-VENDOR_FIX = 2
-
 
 def supersedence_edges(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(updates, edges): updates are trimmed non-empty vendor-fix texts; u -> v when u names v."""
@@ -78,3 +77,38 @@ def supersedence_chains(docs: DataFrame) -> DataFrame:
     return j.select("update", F.coalesce("replaces", F.lit(0)).cast("long").alias("replaces"),
                     F.coalesce("replaced_by", F.lit(0)).cast("long").alias("replaced_by"),
                     F.col("named").isNull().alias("current"))
+
+
+def patch_plan(docs: DataFrame) -> DataFrame:
+    """For each product, the updates worth installing and how many CVEs each closes.
+
+    An update is left out when another one that also fixes something for the product replaces it,
+    directly or in a chain, and isn't replaced by it in turn. ``own_cves`` counts the CVEs the update fixes
+    for the product, ``all_cves`` also those fixed by updates it replaces; ``max_score`` is the highest base
+    score of the product in any of these. Replacement is looked at within a product only, so pairs
+    that concern no common product go before anything is counted.
+    """
+    rows = cve_rows(docs, "Remediations", "CVSSScoreSets", doc_columns=())
+    fixes = rows.select("cve", F.explode("v.Remediations").alias("r")).where(F.col("r.Type") == VENDOR_FIX)
+    fixes = fixes.select("cve", F.trim("r.Description.Value").alias("update"), F.explode("r.ProductID").alias("product_id"))
+    fixes = fixes.where("update <> '' and product_id is not null").distinct()
+    folder = new_output_dir(docs.sparkSession, "patch_plan")
+    fixes.write.parquet(f"{folder}/fixes")
+    fixes = docs.sparkSession.read.parquet(f"{folder}/fixes")
+    scores = rows.select("cve", F.explode("v.CVSSScoreSets").alias("s")).select("cve", F.col("s.BaseScore").alias("score"), F.explode("s.ProductID").alias("product_id"))
+    scores = scores.groupBy("product_id", "cve").agg(F.max("score").alias("score"))
+
+    updates = fixes.select("product_id", "update").distinct()
+    chains = transitive_closure(supersedence_edges(docs)[1]).where("u <> v")
+    both = chains.join(chains.select(F.col("u").alias("v"), F.col("v").alias("u")).withColumn("mutual", F.lit(True)), ["u", "v"], "left")
+    pairs = updates.withColumnRenamed("update", "u").join(both, "u").join(updates.withColumnRenamed("update", "v"), ["product_id", "v"], "left_semi")
+    pairs.write.parquet(f"{folder}/pairs")
+    pairs = docs.sparkSession.read.parquet(f"{folder}/pairs")
+    replaced = pairs.where("mutual is null").select("product_id", F.col("v").alias("update"))
+    kept = updates.join(replaced, ["product_id", "update"], "left_anti")
+
+    closes = pairs.select("product_id", F.col("u").alias("update"), F.col("v").alias("by")).union(updates.select("product_id", "update", "update"))
+    closed = closes.join(kept, ["product_id", "update"], "left_semi").join(fixes.withColumnRenamed("update", "by"), ["product_id", "by"])
+    closed = closed.groupBy("product_id", "update", "cve").agg(F.max(F.col("by") == F.col("update")).alias("own"))
+    return closed.join(scores, ["product_id", "cve"], "left").groupBy("product_id", "update").agg(
+        F.count_if("own").alias("own_cves"), F.count("*").alias("all_cves"), F.max("score").alias("max_score"))
