@@ -8,7 +8,6 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -125,7 +124,7 @@ class _Places:
 def pack(rows: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """Give every row a place in one of as few sequences of ``capacity`` tokens as possible.
 
-    ``rows`` needs ``length``, from 1 to ``capacity`` (the job fails on others); all columns are kept,
+    ``rows`` needs ``length``, from 1 to ``capacity`` (other values are an error); all columns are kept,
     but for ``sequence_id`` and ``offset``, which are added. Each sequence is filled from offset 0
     without gaps. Repeated rows get places of their own.
 
@@ -134,29 +133,18 @@ def pack(rows: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     and shares by their sums, so a length that very many rows have is no problem.
     """
     spark = rows.sparkSession
-
-    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        share, seen = TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
-        for batch in batches:
-            length = np.asarray(batch["length"].cast(pa.int64()))
-            if len(length) and not (0 < length.min() and length.max() <= capacity):
-                raise ValueError(f"lengths from {length.min()} to {length.max()}, capacity {capacity}")
-            order = np.argsort(length, kind="stable")
-            place = np.empty(len(length), np.int64)
-            place[order] = np.arange(len(length)) - np.searchsorted(length[order], length[order])
-            place += seen[length]
-            seen += np.bincount(length, minlength=capacity + 1)
-            yield pa.RecordBatch.from_pydict({"row": batch["row"], "length": length, "share": np.full(len(length), share, np.int32), "place": place})
-
     kept = [c for c in rows.columns if c not in ("sequence_id", "offset")]
-    packed = rows.select(F.struct(*(F.col(f"`{c}`") for c in kept)).alias("row"), "length")
-    schema = f"row {packed.schema['row'].dataType.simpleString()}, length long, share int, place long"
-    found = stored(packed.mapInArrow(number, schema), f"{shared_dir(spark)}/packing-{uuid.uuid4().hex}")
+    packed = rows.select(F.struct(*(F.col(f"`{c}`") for c in kept)).alias("row"), F.col("length").cast("long").alias("length"))
+    packed = packed.withColumns({"share": F.spark_partition_id(), "at": F.monotonically_increasing_id()})
+    found = stored(packed, f"{shared_dir(spark)}/packing-{uuid.uuid4().hex}")
     shares = found.groupBy("length", "share").agg(F.count("*").alias("n"))
-    counts = {r["length"]: r["n"] for r in shares.groupBy("length").agg(F.sum("n").alias("n")).collect()}
+    counts = {r["length"]: r["n"] for r in shares.groupBy("length").agg(F.sum("n").alias("n")).where(F.col("length").between(1, capacity)).collect()}
+    if not found.where(~F.coalesce(F.col("length").between(1, capacity), F.lit(False))).isEmpty():
+        raise ValueError(f"lengths must be from 1 to the capacity {capacity}")
     places = _Places(counts, plan_sequences(counts, capacity), capacity)
     before = F.sum("n").over(Window.partitionBy("length").orderBy("share")) - F.col("n")
-    numbered = found.join(shares.select("length", "share", before.alias("before")), ["length", "share"])
+    inside = F.row_number().over(Window.partitionBy("length", "share").orderBy("at")) - 1
+    numbered = found.withColumn("place", inside).join(shares.select("length", "share", before.alias("before")), ["length", "share"])
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
