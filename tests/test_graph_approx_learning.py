@@ -2,6 +2,7 @@
 classifier's held-out accuracy."""
 
 import math
+import random
 from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
@@ -40,6 +41,20 @@ def test_supersedence_matches_brute_force(spark, sf001):
         assert got[u] == (replaces, replaced_by, u not in targets), u
 
 
+def test_reach_between_chains_matches_brute_force(spark):
+    rng = random.Random(5)
+    for size, extra in ((40, 12), (40, 60), (12, 0)):
+        # long descending runs as updates have them, with random edges (cycles and self-references too)
+        edges = {(f"K{i}", f"K{i - 1}") for i in range(11, 10 + size) if rng.random() < 0.9}
+        edges |= {(f"K{rng.randrange(10, 10 + size)}", f"K{rng.randrange(10, 10 + size)}") for _ in range(extra)}
+        nodes = spark.createDataFrame([(f"K{i}",) for i in range(10, 10 + size)], "node string")
+        chains = supersedence.chained_reach(nodes, spark.createDataFrame(sorted(edges), "u string, v string"))
+        reach = defaultdict(set, _reach(edges))
+        expected = {n: (len(reach[n] - {n}), sum(n in s for m, s in list(reach.items()) if m != n)) for n in (f"K{i}" for i in range(10, 10 + size))}
+        assert {r.node: (r.replaces, r.replaced_by) for r in supersedence.reach_counts(chains).collect()} == expected
+        assert extra or chains.reach.isEmpty()  # a chain alone needs no rows
+
+
 def test_supersedence_cycle_and_chain(spark):
     from tests.fixtures import document_rows, docs_frame
     fix = lambda d, s: {"Type": 2, "Description": {"Value": d}, "Supercedence": s, "ProductID": ["1"]}
