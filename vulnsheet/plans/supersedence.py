@@ -76,13 +76,13 @@ def chain_places(nodes: DataFrame, edges: DataFrame, steps: Steps) -> DataFrame:
     links = links.groupBy("u").agg(nearest(rank("v")).alias("v")).select("u", F.col("v.v").alias("v"))
     links = links.groupBy("v").agg(back(rank("u")).alias("u")).select(F.col("v").alias("node"), F.col("u.u").alias("before"))
     places = steps.save(nodes.join(links, "node", "left").select(
-        "node", F.coalesce("before", "node").alias("chain"), F.col("before").isNotNull().cast("int").alias("pos")))
-    while True:
+        "node", F.coalesce("before", "node").alias("chain"), F.col("before").isNotNull().cast("int").alias("pos"), F.lit(True).alias("moved")))
+    while not places.where("moved").isEmpty():
         ahead = places.where("pos > 0").select(F.col("node").alias("chain"), F.col("chain").alias("further"), F.col("pos").alias("more"))
-        if places.join(ahead, "chain", "left_semi").isEmpty():
-            return places
         places = steps.save(places.join(ahead, "chain", "left").select(
-            "node", F.coalesce("further", "chain").alias("chain"), (F.col("pos") + F.coalesce("more", F.lit(0))).alias("pos")))
+            "node", F.coalesce("further", "chain").alias("chain"), (F.col("pos") + F.coalesce("more", F.lit(0))).alias("pos"),
+            F.col("further").isNotNull().alias("moved")))
+    return places.drop("moved")
 
 
 def _then(first: DataFrame, second: DataFrame) -> DataFrame:
