@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.fixtures import GOLDEN, docs_frame, document_rows
-from vulnsheet.plans import cve_records, report, supersedence
+from vulnsheet.plans import cve_records, report, supersedence, update_guide
 from vulnsheet.sources.tables import read_table
 
 WORST = ["critical", "important", "moderate", "low"]
@@ -52,6 +52,49 @@ def test_cve_records(spark, request, folder):
     assert got == expected and got
 
 
+def _guide_by_hand(docs) -> dict:
+    current = {}
+    for d in _documents(docs):
+        if d.tracking_id not in current or (d.current_release, d.doc_id) > (current[d.tracking_id].current_release, current[d.tracking_id].doc_id):
+            current[d.tracking_id] = d
+    out = {}
+    for d in current.values():
+        names = defaultdict(list)
+        for branch in (d.ProductTree and d.ProductTree.Branch) or []:
+            for family in (branch and branch.Items) or []:
+                for item in (family and family.Items) or []:
+                    if item and item.Value is not None:
+                        names[item.ProductID].append(item.Value)
+        pooled = defaultdict(list)
+        for v in d.Vulnerability or []:
+            if v and v.CVE is not None:
+                pooled[_trim(v.CVE).upper()].append(v)
+        for cve, found in pooled.items():
+            of = lambda field, kind=None: [r for v in found for r in v[field] or [] if r and (kind is None or r.Type == kind)]
+            for p in {p for s in of("ProductStatuses", 3) for p in s.ProductID or [] if p is not None}:
+                mine = lambda *which: [r for r in of(*which) if p in (r.ProductID or [])]
+                texts = lambda values: sorted({_trim(t) for t in values if t is not None} - {""})
+                says = lambda records: [r.Description and r.Description.Value for r in records]
+                stated = {_trim(t).lower() for t in says(mine("Threats", 3)) if t}
+                out[d.tracking_id, cve, p] = (
+                    d.doc_key, min(names[p], default=None), texts(says(mine("Threats", 0))), next((s for s in WORST if s in stated), None),
+                    max((s.BaseScore for s in mine("CVSSScoreSets") if s.BaseScore is not None), default=None),
+                    texts(says(mine("Remediations", 2))), texts(r.FixedBuild for r in mine("Remediations", 2)))
+    return out
+
+
+@pytest.mark.parametrize("folder", ["sf0001", "odd"])
+def test_update_guide(spark, request, folder):
+    docs = read_table(spark, request.getfixturevalue(folder), "advisory_docs").where("doc_id % 3 = 0")
+    guide = update_guide.update_guide(docs)
+    rows = guide.select("tracking_id", "cve", "product_id", "doc_key", "product_name", "impacts", "severity", "max_score", "updates", "builds").collect()
+    expected = _guide_by_hand(docs)
+    assert len(rows) == len(expected) > 0
+    assert {tuple(r)[:3]: tuple(r)[3:] for r in rows} == expected
+    short = update_guide.update_guide(docs, omit=["builds", "Notes_CVE", "impacts"])
+    assert short.columns == [c for c in guide.columns if c not in ("builds", "impacts")]
+
+
 def _plan_by_hand(docs) -> dict:
     fixes, edges, scores = defaultdict(set), defaultdict(set), defaultdict(list)
     for d in _documents(docs):

@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vulnsheet.plans import analytics, cve_records, load, quality, report, runs, supersedence, tables, versions
+from vulnsheet.plans import analytics, cve_records, load, quality, report, runs, supersedence, tables, update_guide as guide, versions
 from vulnsheet.session import new_output_dir, tune
 from vulnsheet.sources import cvrf_json
 from vulnsheet.sources.csv import write_csv
@@ -366,6 +366,11 @@ def cve_master_records(spark, data_dir):
     return cve_records.cve_master_records(_docs(spark, data_dir))
 
 
+def update_guide(spark, data_dir):
+    """Impact, severity, score, updates and fixed builds for each vulnerability and affected product."""
+    return guide.update_guide(_docs(spark, data_dir))
+
+
 def document_validation(spark, data_dir):
     """Irregularity counts per document; invalid ones go to a quarantine table."""
     out = new_output_dir(spark, "document_validation")
