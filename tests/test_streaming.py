@@ -35,13 +35,45 @@ def test_landing_dedup_restart(spark, landed, tmp_path):
     assert multiset(out.collect()) == multiset(expected.collect())
 
 
-def test_feed_window_counts_restart(spark, landed, tmp_path):
-    out = _run_twice(sj.run_feed_window_counts, spark, landed, str(tmp_path / "o"))
-    d = spark.read.parquet(landed).select("doc_id", feed_id("feed").alias("feed"),
-                                           F.to_date("current_release").alias("day"),
-                                           F.coalesce(F.size("Vulnerability"), F.lit(0)).alias("n")).distinct()
-    expected = d.groupBy("feed", "day").agg(F.count("*").alias("documents"), F.sum("n").alias("vulnerabilities"))
-    assert multiset(out.collect()) == multiset(expected.collect())
+def _daily_counts(docs):
+    d = docs.select("doc_id", feed_id("feed").alias("feed"), F.to_date("current_release").alias("day"),
+                    F.coalesce(F.size("Vulnerability"), F.lit(0)).alias("n")).distinct()
+    return d.groupBy("feed", "day").agg(F.count("*").alias("documents"), F.sum("n").alias("vulnerabilities"))
+
+
+def test_feed_window_counts_restart(spark, landed, tmp_path, monkeypatch):
+    replace, calls = sj.replace_days, []
+
+    def stopped_half_way(rows, sink):
+        calls.append(sink)
+        if len(calls) == 2:  # the second batch replaces some of its days, then the job dies
+            replace(rows.where("day(day) % 2 = 0"), sink)
+            raise RuntimeError("stopped")
+        replace(rows, sink)
+
+    monkeypatch.setattr(sj, "replace_days", stopped_half_way)
+    with pytest.raises(Exception, match="stopped"):
+        sj.run_feed_window_counts(spark, landed, str(tmp_path / "o"), files_per_batch=1)
+    out = sj.run_feed_window_counts(spark, landed, str(tmp_path / "o"), files_per_batch=1)
+    expected = multiset(_daily_counts(spark.read.parquet(landed)).collect())
+    assert multiset(out.collect()) == expected
+    # the stored table itself has one row per feed and day
+    stored = spark.read.parquet(str(tmp_path / "o" / "sink"))
+    assert multiset(stored.select("feed", "day", "documents", "vulnerabilities").collect()) == expected
+
+
+def test_only_touched_days_are_replaced(spark, tmp_path):
+    rows = lambda *r: spark.createDataFrame(r, "feed string, day string, documents long, vulnerabilities long").withColumn("day", F.to_date("day"))
+    sink = str(tmp_path / "sink")
+    sj.replace_days(rows(("a", "2024-01-01", 1, 1), ("b", "2024-01-01", 2, 2), ("a", "2024-01-02", 3, 3), (None, None, 4, 4)), sink)
+    before = {f.name: os.stat(f).st_mtime_ns for f in (tmp_path / "sink" / "day=2024-01-02").iterdir()}
+    new = rows(("a", "2024-01-01", 5, 6), (None, None, 7, 8))
+    changed = spark.createDataFrame(sj.touched_days(sj.feed_counts(spark, sink), new).collect(), sj.COUNT_SCHEMA)
+    assert changed.count() == 3
+    sj.replace_days(changed, sink)
+    got = {(r.feed, r.day and str(r.day)): (r.documents, r.vulnerabilities) for r in sj.feed_counts(spark, sink).collect()}
+    assert got == {("a", "2024-01-01"): (5, 6), ("b", "2024-01-01"): (2, 2), ("a", "2024-01-02"): (3, 3), (None, None): (7, 8)}
+    assert before == {f.name: os.stat(f).st_mtime_ns for f in (tmp_path / "sink" / "day=2024-01-02").iterdir()}
 
 
 def test_exploited_alerts_restart(spark, landed, tmp_path):

@@ -14,7 +14,7 @@ from vulnsheet.plans.analytics import exploited_rows
 from vulnsheet.plans.report import REPORT_COLUMNS, VULN_FIELDS, product_report
 from vulnsheet.session import new_output_dir, tune
 from vulnsheet.sources.cvrf_json import documents_from_files, file_summary, quarantine_rows, validate_files
-from vulnsheet.sources.fs import committed
+from vulnsheet.sources.fs import committed, exists
 from vulnsheet.sources.tables import table_path
 from vulnsheet.streaming.core import batch_path, landing_stream, read_sink, run_to_completion, write_batch
 
@@ -103,25 +103,48 @@ def run_feed_window_counts(spark: SparkSession, source: str, out_dir: str, files
 
     Landed copies are dropped by a stateful de-duplication on doc_id; the daily aggregation runs
     in update mode with no watermark, so a row landing hundreds of days late still updates its
-    day. Each batch writes the new totals of the days it touched; the table is the latest
-    total per day.
+    day. The sink is a table partitioned by day with one row per feed and day. A batch replaces only
+    the partitions of the days it touched.
     """
     sink, checkpoint = _dirs(out_dir)
+    totals, merged = os.path.join(out_dir, "totals"), os.path.join(out_dir, "merged")
     s = landing_stream(spark, source, files_per_batch).select(
         "doc_id", feed_id("feed").alias("feed"), F.to_date("current_release").alias("day"),
         F.coalesce(F.array_size("Vulnerability"), F.lit(0)).cast("long").alias("n"))
     counts = s.dropDuplicates(["doc_id"]).groupBy("feed", "day").agg(
         F.count("*").alias("documents"), F.sum("n").alias("vulnerabilities"))
-    run_to_completion(counts, lambda df, i: write_batch(df, sink, i), checkpoint, output_mode="update",
-                      max_batches=max_batches)
-    return latest_counts(spark, sink)
+
+    def on_batch(df: DataFrame, batch_id: int) -> None:
+        write_batch(df, totals, batch_id)
+        # stored before the sink changes: a batch stopped while it replaces partitions repeats just that
+        if not committed(spark, batch_path(merged, batch_id)):
+            new = spark.read.schema(COUNT_SCHEMA).parquet(batch_path(totals, batch_id))
+            write_batch(touched_days(feed_counts(spark, sink), new), merged, batch_id)
+        replace_days(spark.read.schema(COUNT_SCHEMA).parquet(batch_path(merged, batch_id)), sink)
+
+    run_to_completion(counts, on_batch, checkpoint, output_mode="update", max_batches=max_batches)
+    return feed_counts(spark, sink)
+
+
+def feed_counts(spark: SparkSession, sink: str) -> DataFrame:
+    """The table of daily counts, empty before the first batch."""
+    if not exists(spark, sink):
+        return spark.createDataFrame([], COUNT_SCHEMA)
+    return spark.read.schema(COUNT_SCHEMA).parquet(sink).select("feed", "day", "documents", "vulnerabilities")
+
+
+def touched_days(table: DataFrame, new: DataFrame) -> DataFrame:
+    """All rows of the days that ``new`` has totals for, its totals in place of the table's."""
+    days = new.select(F.col("day").alias("touched")).distinct()
+    old = table.join(days, F.col("day").eqNullSafe(F.col("touched")), "left_semi")
+    rows = old.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
+    latest = F.max(F.struct("is_new", "documents", "vulnerabilities")).alias("x")
+    return rows.groupBy("feed", "day").agg(latest).select("feed", "day", "x.documents", "x.vulnerabilities")
 
 
-def latest_counts(spark: SparkSession, sink: str) -> DataFrame:
-    rows = read_sink(spark, sink, COUNT_SCHEMA)
-    w = Window.partitionBy("feed", "day").orderBy(F.col("batch_id").desc())
-    return rows.withColumn("r", F.row_number().over(w)).where("r = 1").select(
-        "feed", "day", "documents", "vulnerabilities")
+def replace_days(rows: DataFrame, sink: str) -> None:
+    """Replace the partitions of the days in ``rows``; all other days stay as they are."""
+    rows.repartition("day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(sink)
 
 
 def feed_window_counts_stream(spark, data_dir):
